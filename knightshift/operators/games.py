@@ -15,16 +15,17 @@ RECORD_KEYS = ["record_id", "archive", "byte_offset", "fetched_at"]
 
 
 def parse_records(records: DataFrame) -> DataFrame:
-    """One row per input row: record keys, the games-table columns and validity.
+    """One row per input row: its columns but `value`, the games-table columns and validity.
 
     Columns added: the snake_case game columns (`event` is the full Event
     text, `site` the game id), `notations` (main-line SAN tokens),
     `movetext_result` (the terminating result token, NULL if missing),
     `has_site`, `valid`, and `reasons` (`no_site`, `no_result`).
     """
+    keys = [c for c in records.columns if c != "value"]
     text = pgn.normalize(F.col("value"))
     staged = records.select(
-        *[F.col(c) for c in RECORD_KEYS if c in records.columns],
+        *keys,
         text.alias("_text"),
     ).select(
         "*",
@@ -40,7 +41,7 @@ def parse_records(records: DataFrame) -> DataFrame:
             value = pgn.game_id(value)
         cols.append(value.alias(snake))
     parsed = staged.select(
-        *[c for c in RECORD_KEYS if c in records.columns],
+        *keys,
         *cols,
         pgn.without_results(F.col("_tokens")).alias("notations"),
         pgn.terminal_result(F.col("_tokens")).alias("movetext_result"),

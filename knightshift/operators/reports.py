@@ -164,16 +164,14 @@ def piece_destinations(games: DataFrame) -> DataFrame:
     Computed inside each game's move array, so no shuffle is needed; every
     game gets six rows, empty lists included.
     """
-    landed = F.flatten(F.transform("notations", lambda t, i: san.landings(t, i)))
+    # The landing list is its own column so it is built once, not per piece.
+    staged = games.select("site", F.flatten(F.transform("notations", lambda t, i: san.landings(t, i))).alias("_l"))
+    landed = F.col("_l")
+
+    def squares_of(piece):
+        return F.transform(F.filter(landed, lambda x: x["piece"] == piece), lambda x: x["location"])
+
     per_piece = F.array(
-        *[
-            F.struct(
-                F.lit(p).alias("piece"),
-                F.transform(F.filter(landed, lambda x, p=p: x["piece"] == p), lambda x: x["location"]).alias(
-                    "locations"
-                ),
-            )
-            for p in san.PIECES
-        ]
+        *[F.struct(F.lit(p).alias("piece"), squares_of(p).alias("locations")) for p in san.PIECES]
     )
-    return games.select("site", F.inline(per_piece))
+    return staged.select("site", F.inline(per_piece))
