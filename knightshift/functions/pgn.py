@@ -90,23 +90,35 @@ def _main_line(tokens: Column) -> Column:
     return F.aggregate(tokens, start, step, lambda acc: acc["out"])
 
 
-def main_line_tokens(moves: Column) -> Column:
-    """Main-line tokens of movetext, result token included.
+def movetext_body(moves: Column) -> Column:
+    """Movetext with comments and move numbers (also glued, as in `1.e4`) replaced by spaces."""
+    return F.regexp_replace(strip_comments(moves), r"\d+\.+", " ")
+
 
-    Comments, variations (nested to any depth), move numbers (also glued to
-    the move, as in `1.e4` or `12...Nf6`) and NAGs `$n` are removed; moves keep
-    their marks as written.
+def body_tokens(body: Column) -> Column:
+    """Main-line tokens of a movetext body (see `movetext_body`), result token included.
+
+    Variations are dropped at any nesting depth; NAGs `$n` are dropped; moves
+    keep their marks as written. `body` should be a column reference, since it
+    is read more than once.
     """
-    body = F.regexp_replace(strip_comments(moves), r"\d+\.+", " ")
     plain = _split_tokens(body)
     nested = _main_line(_split_tokens(F.regexp_replace(body, r"([()])", " $1 ")))
     tokens = F.when(body.contains("(") | body.contains(")"), nested).otherwise(plain)
     return F.filter(tokens, lambda t: (t != "") & ~t.rlike(r"^\$[0-9]+$"))
 
 
-def terminal_result(tokens: Column) -> Column:
-    """The last token when it is a result marker, else NULL."""
-    last = F.try_element_at(tokens, F.lit(-1))
+def main_line_tokens(moves: Column) -> Column:
+    """Main-line tokens of movetext in one expression (for small inputs and tests)."""
+    return body_tokens(movetext_body(moves))
+
+
+def last_token(tokens: Column) -> Column:
+    return F.try_element_at(tokens, F.lit(-1))
+
+
+def terminal_result(last: Column) -> Column:
+    """`last` (the final token) when it is a result marker, else NULL."""
     return F.when(last.isin(*RESULT_TOKENS), last)
 
 

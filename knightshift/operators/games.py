@@ -11,7 +11,20 @@ from pyspark.sql import functions as F
 from knightshift import schemas
 from knightshift.functions import pgn
 
-RECORD_KEYS = ["record_id", "archive", "byte_offset", "fetched_at"]
+def tokenize(records: DataFrame, keep) -> DataFrame:
+    """Adds `_head` (tag section), `_tokens` (main line with result) and `_last` to records.
+
+    Each step is its own projection over column references, so every regex
+    and array function runs once per record.
+    """
+    text = records.select(*keep, pgn.normalize(F.col("value")).alias("_text"))
+    split = text.select(
+        *keep,
+        pgn.header(F.col("_text")).alias("_head"),
+        pgn.movetext_body(pgn.movetext(F.col("_text"))).alias("_body"),
+    )
+    tokens = split.select(*keep, "_head", pgn.body_tokens(F.col("_body")).alias("_tokens"))
+    return tokens.select("*", pgn.last_token(F.col("_tokens")).alias("_last"))
 
 
 def parse_records(records: DataFrame) -> DataFrame:
@@ -23,28 +36,20 @@ def parse_records(records: DataFrame) -> DataFrame:
     `has_site`, `valid`, and `reasons` (`no_site`, `no_result`).
     """
     keys = [c for c in records.columns if c != "value"]
-    text = pgn.normalize(F.col("value"))
-    staged = records.select(
+    staged = tokenize(records, keys)
+    raw = staged.select(
         *keys,
-        text.alias("_text"),
-    ).select(
-        "*",
-        pgn.header(F.col("_text")).alias("_head"),
-        pgn.main_line_tokens(pgn.movetext(F.col("_text"))).alias("_tokens"),
-    )
-    cols = []
-    for name, snake in schemas.TAGS:
-        value = pgn.tag(F.col("_head"), name)
-        if name in schemas.RATING_TAGS:
-            value = pgn.rating(value)
-        elif name == "Site":
-            value = pgn.game_id(value)
-        cols.append(value.alias(snake))
-    parsed = staged.select(
-        *keys,
-        *cols,
+        *[pgn.tag(F.col("_head"), name).alias(snake) for name, snake in schemas.TAGS],
         pgn.without_results(F.col("_tokens")).alias("notations"),
-        pgn.terminal_result(F.col("_tokens")).alias("movetext_result"),
+        pgn.terminal_result(F.col("_last")).alias("movetext_result"),
+    )
+    typed = {name: snake for name, snake in schemas.TAGS}
+    parsed = raw.withColumns(
+        {
+            typed["WhiteElo"]: pgn.rating(F.col("white_elo")),
+            typed["BlackElo"]: pgn.rating(F.col("black_elo")),
+            typed["Site"]: pgn.game_id(F.col("site")),
+        }
     )
     has_site = F.col("site").isNotNull()
     has_result = F.col("movetext_result").isNotNull()

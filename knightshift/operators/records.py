@@ -14,14 +14,12 @@ def validate_records(records: DataFrame) -> DataFrame:
     not end in a result), result_mismatch (Result tag absent, or it differs
     from the movetext result), bad_rating (a rating tag absent or not all digits).
     """
-    text = pgn.normalize(F.col("value"))
-    head = pgn.header(text)
-    tokens = pgn.main_line_tokens(pgn.movetext(text))
-    checked = records.select(
+    head = F.col("_head")
+    checked = G.tokenize(records, ["record_id", "archive"]).select(
         "record_id", "archive",
         pgn.tag(head, "Site").alias("_site"),
         pgn.tag(head, "Result").alias("_result"),
-        pgn.terminal_result(tokens).alias("_final"),
+        pgn.terminal_result(F.col("_last")).alias("_final"),
         pgn.tag(head, "WhiteElo").alias("_we"),
         pgn.tag(head, "BlackElo").alias("_be"),
     )
