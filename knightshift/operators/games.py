@@ -11,11 +11,16 @@ from pyspark.sql import functions as F
 from knightshift import schemas
 from knightshift.functions import pgn
 
+
 def tokenize(records: DataFrame, keep) -> DataFrame:
     """Adds `_head` (tag section), `_tokens` (main line with result) and `_last` to records.
 
     Each step is its own projection over column references, so every regex
-    and array function runs once per record.
+    and array function runs once per record. The tag section and tokens leave
+    through a one-row generator: the optimizer pushes a filter through a plain
+    projection by copying the projected expression into it, which would run
+    the tokenizer again for every later filter on validity; it cannot push a
+    filter on generated columns below the generator.
     """
     text = records.select(*keep, pgn.normalize(F.col("value")).alias("_text"))
     split = text.select(
@@ -23,7 +28,8 @@ def tokenize(records: DataFrame, keep) -> DataFrame:
         pgn.header(F.col("_text")).alias("_head"),
         pgn.movetext_body(pgn.movetext(F.col("_text"))).alias("_body"),
     )
-    tokens = split.select(*keep, "_head", pgn.body_tokens(F.col("_body")).alias("_tokens"))
+    parsed = F.struct(F.col("_head").alias("_head"), pgn.body_tokens(F.col("_body")).alias("_tokens"))
+    tokens = split.select(*keep, F.inline(F.array(parsed)))
     return tokens.select("*", pgn.last_token(F.col("_tokens")).alias("_last"))
 
 

@@ -7,8 +7,22 @@ from knightshift import schemas
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Export records (record_id, archive, byte_offset, fetched_at, value), declared schema."""
-    return spark.read.schema(schemas.RECORDS).parquet(path)
+    """Export records (record_id, archive, byte_offset, fetched_at, value), declared schema.
+
+    Parsing a record costs far more than reading it, so a scan that yields
+    fewer partitions than the session has cores (a few large row groups) is
+    spread by a hash of record_id first. Large inputs already split into many
+    partitions and are not shuffled.
+    """
+    return spread(spark.read.schema(schemas.RECORDS).parquet(path), "record_id")
+
+
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """`df` hash-partitioned on `key` over all cores, if it has fewer partitions than cores."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, key)
+    return df
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
