@@ -55,14 +55,15 @@ def top_openings(games: DataFrame, k: int = 10) -> DataFrame:
     return opening_crosstab(games).orderBy(F.desc("Total"), F.asc("Opening")).limit(k)
 
 
-def plies_outcomes(games: DataFrame) -> DataFrame:
+def plies_outcomes(games: DataFrame, by=()) -> DataFrame:
     """Per game length in plies: BlackWins, WhiteWins and Draw counts.
 
     Games with a NULL or empty result are left out; other results (such as `*`)
-    only make their length's row exist.
+    only make their length's row exist. `by` names extra grouping columns
+    (such as a month) placed before Plies.
     """
     kept = games.where(F.col("result").isNotNull() & (F.col("result") != ""))
-    return kept.groupBy(F.size("notations").cast("int").alias("Plies")).agg(
+    return kept.groupBy(*by, F.size("notations").cast("int").alias("Plies")).agg(
         *[F.count_if(F.col("result") == r).alias(c) for r, c in RESULT_COUNTS]
     )
 

@@ -43,6 +43,11 @@ def read_csv_report(spark: SparkSession, path: str, schema: T.StructType, header
     return df
 
 
-def union_parts(spark: SparkSession, paths) -> DataFrame:
-    """All rows of several saved Parquet folders together, duplicates kept."""
-    return spark.read.parquet(*paths)
+def union_parts(spark: SparkSession, paths, schema: T.StructType = None) -> DataFrame:
+    """All rows of several saved Parquet folders together, duplicates kept.
+
+    With `schema`, columns are read with those types, partition columns
+    included (a folder `month=2024.01` then stays text).
+    """
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(*paths)
