@@ -108,6 +108,23 @@ def body_tokens(body: Column) -> Column:
     return F.filter(tokens, lambda t: (t != "") & ~t.rlike(r"^\$[0-9]+$"))
 
 
+def annotated_body(moves: Column) -> Column:
+    """Movetext with each `{...}` comment kept as one token, `{[%clk0:03:00][%eval0.42]}`.
+
+    Comments are cut out exactly as `strip_comments` cuts them, but put back
+    with their spaces and parentheses removed, so a comment is a single token
+    and never opens a variation; move numbers outside comments are removed.
+    Splitting this text the way `body_tokens` does gives the same moves.
+    """
+    cut = F.regexp_replace(moves, r"(\{[^}]*\})|\{[^}]*$|;[^\n]*", " $1 ")
+    glued = F.regexp_replace(cut, r"[\s()]+(?=[^{}]*\})", "")
+    return F.regexp_replace(glued, r"\d+\.+(?![^{}]*\})", " ")
+
+
+def is_comment(token: Column) -> Column:
+    return token.startswith("{")
+
+
 def main_line_tokens(moves: Column) -> Column:
     """Main-line tokens of movetext in one expression (for small inputs and tests)."""
     return body_tokens(movetext_body(moves))

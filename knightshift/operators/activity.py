@@ -8,15 +8,15 @@ audit, which reads parsed records (one row per delivered record).
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from knightshift.functions import clock
+
 # Longest pause, in seconds, between two games of one playing session.
 SESSION_GAP_SECONDS = 30 * 60
 
 
 def game_start(games: DataFrame) -> F.Column:
     """UTCDate and UTCTime read as one UTC timestamp (NULL if either is malformed)."""
-    return F.try_to_timestamp(
-        F.concat_ws(" ", F.col("utc_date"), F.col("utc_time")), F.lit("yyyy.MM.dd HH:mm:ss")
-    )
+    return clock.start_time(F.col("utc_date"), F.col("utc_time"))
 
 
 def daily_opening_counts(games: DataFrame) -> DataFrame:

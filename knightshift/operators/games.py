@@ -12,9 +12,12 @@ from knightshift import schemas
 from knightshift.functions import pgn
 
 
-def tokenize(records: DataFrame, keep) -> DataFrame:
+def tokenize(records: DataFrame, keep, annotated: bool = False) -> DataFrame:
     """Adds `_head` (tag section), `_tokens` (main line with result) and `_last` to records.
 
+    With `annotated`, also `_annotated`: the main line with each move's
+    comments kept as tokens after it (see `pgn.annotated_body`).
+
     Each step is its own projection over column references, so every regex
     and array function runs once per record. The tag section and tokens leave
     through a one-row generator: the optimizer pushes a filter through a plain
@@ -23,28 +26,38 @@ def tokenize(records: DataFrame, keep) -> DataFrame:
     filter on generated columns below the generator.
     """
     text = records.select(*keep, pgn.normalize(F.col("value")).alias("_text"))
-    split = text.select(
+    moves = text.select(
         *keep,
         pgn.header(F.col("_text")).alias("_head"),
-        pgn.movetext_body(pgn.movetext(F.col("_text"))).alias("_body"),
+        pgn.movetext(F.col("_text")).alias("_moves"),
     )
-    parsed = F.struct(F.col("_head").alias("_head"), pgn.body_tokens(F.col("_body")).alias("_tokens"))
-    tokens = split.select(*keep, F.inline(F.array(parsed)))
+    bodies = [pgn.movetext_body(F.col("_moves")).alias("_body")]
+    if annotated:
+        bodies.append(pgn.annotated_body(F.col("_moves")).alias("_notes"))
+    split = moves.select(*keep, "_head", *bodies)
+    fields = [F.col("_head").alias("_head"), pgn.body_tokens(F.col("_body")).alias("_tokens")]
+    if annotated:
+        fields.append(pgn.body_tokens(F.col("_notes")).alias("_annotated"))
+    tokens = split.select(*keep, F.inline(F.array(F.struct(*fields))))
     return tokens.select("*", pgn.last_token(F.col("_tokens")).alias("_last"))
 
 
-def parse_records(records: DataFrame) -> DataFrame:
+def parse_records(records: DataFrame, annotated: bool = False) -> DataFrame:
     """One row per input row: its columns but `value`, the games-table columns and validity.
 
     Columns added: the snake_case game columns (`event` is the full Event
     text, `site` the game id), `notations` (main-line SAN tokens),
     `movetext_result` (the terminating result token, NULL if missing),
-    `has_site`, `valid`, and `reasons` (`no_site`, `no_result`).
+    `has_site`, `valid`, and `reasons` (`no_site`, `no_result`). With
+    `annotated`, also `annotated`: the main line with comment tokens after
+    the moves they follow, result markers removed.
     """
     keys = [c for c in records.columns if c != "value"]
-    staged = tokenize(records, keys)
+    staged = tokenize(records, keys, annotated)
+    extra = [pgn.without_results(F.col("_annotated")).alias("annotated")] if annotated else []
     raw = staged.select(
         *keys,
+        *extra,
         *[pgn.tag(F.col("_head"), name).alias(snake) for name, snake in schemas.TAGS],
         pgn.without_results(F.col("_tokens")).alias("notations"),
         pgn.terminal_result(F.col("_last")).alias("movetext_result"),

@@ -119,3 +119,63 @@ def compat_plies(value: str):
         return None
     pieces = [p for p in moves.split(" ") if not any(c in p for c in ".{}%")]
     return result, len(pieces)
+
+
+def annotated_moves(body: str):
+    """[(move, [comment texts])] along the main line; comments inside variations are ignored."""
+    comments = []
+    kept = []
+    depth = 0
+    i = 0
+    n = len(body)
+    while i < n:
+        ch = body[i]
+        if ch == "{":
+            j = body.find("}", i)
+            if j >= 0 and depth == 0:
+                kept.append(f" \x01{len(comments)} ")
+                comments.append(body[i + 1:j])
+            else:
+                kept.append(" ")
+            i = n if j < 0 else j + 1
+            continue
+        if ch == ";":
+            j = body.find("\n", i)
+            i = n if j < 0 else j
+            kept.append(" ")
+            continue
+        kept.append(ch if ch not in "()" else f" {ch} ")
+        i += 1
+    moves = []
+    for tok in main_line("".join(kept)):
+        if tok.startswith("\x01"):
+            if moves:
+                moves[-1][1].append(comments[int(tok[1:])])
+        elif tok not in RESULTS:
+            moves.append((tok, []))
+    return moves
+
+
+def clocks(comments):
+    found = [m for c in comments for m in re.findall(r"\[%clk\s*(\d+):(\d+):(\d+)", c)]
+    if not found:
+        return None
+    h, m, s = found[-1]
+    return int(h) * 3600 + int(m) * 60 + int(s)
+
+
+def evaluation(comments):
+    from decimal import Decimal, InvalidOperation
+
+    found = [m.replace(" ", "") for c in comments for m in re.findall(r"\[%eval([^\]]+)\]", c)]
+    if not found:
+        return None
+    text = found[-1]
+    if text.startswith("#-"):
+        return Decimal(-100)
+    if text.startswith("#"):
+        return Decimal(100)
+    try:
+        return Decimal(text)
+    except InvalidOperation:
+        return None
