@@ -8,6 +8,7 @@ returns the report as a lazy DataFrame.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from knightshift.operators import catalog as C
 from knightshift.operators import games as G
 from knightshift.operators import players as P
 from knightshift.operators import reports as R
@@ -207,3 +208,17 @@ def player_rating_asof(spark: SparkSession, folder: str) -> DataFrame:
 def new_player_first_games(spark: SparkSession, folder: str) -> DataFrame:
     """How recent accounts score in their first ten games."""
     return P.new_player_first_games(games_of(spark, folder), players_of(spark, folder))
+
+
+def catalog_of(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "opening_catalog")
+
+
+def opening_catalog_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Opening tags checked against the catalog: known names and fitting moves."""
+    return C.opening_catalog_check(games_of(spark, folder), catalog_of(spark, folder))
+
+
+def classify_opening_by_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """Each game's opening named from its moves by the longest fitting catalog line."""
+    return C.classify_by_moves(games_of(spark, folder), catalog_of(spark, folder))
