@@ -8,6 +8,7 @@ returns the report as a lazy DataFrame.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from knightshift.operators import approx as X
 from knightshift.operators import catalog as C
 from knightshift.operators import games as G
 from knightshift.operators import players as P
@@ -222,3 +223,23 @@ def opening_catalog_check(spark: SparkSession, folder: str) -> DataFrame:
 def classify_opening_by_moves(spark: SparkSession, folder: str) -> DataFrame:
     """Each game's opening named from its moves by the longest fitting catalog line."""
     return C.classify_by_moves(games_of(spark, folder), catalog_of(spark, folder))
+
+
+def approx_distinct_opponents(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated number of different opponents per player."""
+    return X.distinct_opponents(games_of(spark, folder))
+
+
+def approx_rating_quantiles_by_opening(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated 10th, 50th and 90th rating percentiles per opening."""
+    return X.rating_quantiles_by_opening(games_of(spark, folder))
+
+
+def approx_frequent_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight-ply opening lines played in at least 0.1% of the games that long."""
+    return X.frequent_sequences(games_of(spark, folder))
+
+
+def stratified_game_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """A seeded one-percent sample of games with their speed."""
+    return X.stratified_sample(games_of(spark, folder))
