@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from knightshift.operators import approx as X
 from knightshift.operators import catalog as C
 from knightshift.operators import games as G
+from knightshift.operators import graph as N
 from knightshift.operators import players as P
 from knightshift.operators import reports as R
 from knightshift.operators import stats as S
@@ -243,3 +244,13 @@ def approx_frequent_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def stratified_game_sample(spark: SparkSession, folder: str) -> DataFrame:
     """A seeded one-percent sample of games with their speed."""
     return X.stratified_sample(games_of(spark, folder))
+
+
+def player_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Players grouped into communities linked by chains of games."""
+    return N.components(games_of(spark, folder))
+
+
+def player_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    """PageRank of players over edges from loser to winner."""
+    return N.pagerank(games_of(spark, folder))
