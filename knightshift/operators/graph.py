@@ -1,9 +1,11 @@
-"""Player graphs: communities of players linked by games, and PageRank over losses.
-
-Both are iterative: each round is a join of the edge table with the current
-per-player values and an aggregate per player, and every few rounds the
-values are checkpointed into the session's shared folder to cut the plan's
-lineage (a lost executor then recomputes at most those few rounds). The edge
+"""Player graphs: communities of players linked by games, PageRank over losses, strengths.
+
+All three are iterative: each round is a join of the edge table with the
+current per-player values and an aggregate per player. Every round's values
+are written to the session's shared folder and read back (`storage.Rounds`),
+which cuts the plan: a round reads the values more than once, so without
+the cut the plan would multiply with every round, and a lost executor
+recomputes at most one round. The edge
 table is aggregated per pair first, so repeated pairings weigh once per
 pair. A busy account is one hot join key on the edge side; adaptive
 execution splits its partition (skew join) while the per-player side stays
@@ -17,8 +19,6 @@ from pyspark.sql import functions as F
 from knightshift import storage
 
 WHITE_WIN, BLACK_WIN = "1-0", "0-1"
-# Rounds between checkpoints of the per-player values.
-CHECKPOINT_EVERY = 5
 
 
 def vertices(games: DataFrame) -> DataFrame:
@@ -44,8 +44,9 @@ def components(games: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     shortest path to a component's smallest name.
     """
     edges = links(games).persist(StorageLevel.MEMORY_AND_DISK)
+    rounds = storage.Rounds(games.sparkSession, "player_components")
     labels = vertices(games).select("player", F.col("player").alias("label"))
-    for round_no in range(1, max_rounds + 1):
+    for _ in range(max_rounds):
         offered = (
             edges.join(labels.withColumnRenamed("player", "src"), "src")
             .groupBy(F.col("dst").alias("player"))
@@ -56,7 +57,7 @@ def components(games: DataFrame, max_rounds: int = 10_000) -> DataFrame:
             F.least("label", F.coalesce("offer", "label")).alias("label"),
             (F.col("offer") < F.col("label")).alias("changed"),
         )
-        updated = storage.cut_lineage(updated) if round_no % CHECKPOINT_EVERY == 0 else updated.persist()
+        updated = rounds.save(updated)
         changed = updated.where("changed").limit(1).count()
         labels = updated.select("player", "label")
         if not changed:
@@ -88,6 +89,7 @@ def pagerank(games: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_ro
     `tol` (the error then shrinks by `damping` per round).
     """
     nodes = vertices(games).persist(StorageLevel.MEMORY_AND_DISK)
+    rounds = storage.Rounds(games.sparkSession, "player_pagerank")
     n = nodes.count()
     edges = loss_edges(games)
     out = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
@@ -97,7 +99,7 @@ def pagerank(games: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_ro
     ranks = has_out.select("player", F.coalesce("has_out", F.lit(False)).alias("has_out"),
                            F.lit(1.0 / n).alias("rank"))
     dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
-    for round_no in range(1, max_rounds + 1):
+    for _ in range(max_rounds):
         flow = (
             share.join(ranks.select(F.col("player").alias("src"), "rank"), "src")
             .groupBy(F.col("dst").alias("player"))
@@ -110,7 +112,7 @@ def pagerank(games: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_ro
             (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
             F.col("rank").alias("previous"),
         )
-        updated = storage.cut_lineage(updated) if round_no % CHECKPOINT_EVERY == 0 else updated.persist()
+        updated = rounds.save(updated)
         change, dangling = updated.agg(
             F.sum(F.abs(F.col("rank") - F.col("previous"))),
             F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0)),
@@ -121,3 +123,103 @@ def pagerank(games: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_ro
     share.unpersist()
     nodes.unpersist()
     return ranks.select("player", "rank")
+
+
+def pair_results(games: DataFrame) -> DataFrame:
+    """Per ordered pair of different players: games between them and the first one's score (draw = 1/2)."""
+    r = F.col("result")
+    decided = games.where(
+        F.col("white").isNotNull() & F.col("black").isNotNull() & (F.col("white") != F.col("black"))
+        & r.isin("1-0", "0-1", "1/2-1/2")
+    )
+    white_score = F.when(r == "1-0", 1.0).when(r == "0-1", 0.0).otherwise(0.5)
+    sides = F.array(
+        F.struct(F.col("white").alias("a"), F.col("black").alias("b"), white_score.alias("s")),
+        F.struct(F.col("black").alias("a"), F.col("white").alias("b"), (1.0 - white_score).alias("s")),
+    )
+    return (
+        decided.select(F.inline(sides))
+        .groupBy("a", "b")
+        .agg(F.count("*").cast("double").alias("n"), F.sum("s").alias("score"))
+    )
+
+
+def _mm_step(pairs: DataFrame, players: DataFrame, theta: DataFrame, rounds) -> DataFrame:
+    """One minorize-maximize update of log-strengths `t`, written as a round."""
+    mine = theta.select(F.col("player").alias("a"), F.exp("t").alias("pa"))
+    theirs = theta.select(F.col("player").alias("b"), F.exp("t").alias("pb"))
+    denominators = (
+        pairs.join(mine, "a").join(theirs, "b")
+        .groupBy(F.col("a").alias("player"))
+        .agg(F.sum(F.col("n") / (F.col("pa") + F.col("pb"))).alias("d"))
+    )
+    reference = F.lit(1.0) / (F.exp("t") + F.lit(1.0))
+    updated = players.join(theta, "player").join(denominators, "player", "left").select(
+        "player", F.log(F.col("wins") / (F.coalesce("d", F.lit(0.0)) + reference)).alias("t")
+    )
+    return rounds.save(updated)
+
+
+def bradley_terry(games: DataFrame, tol: float = 1e-8, max_cycles: int = 300) -> DataFrame:
+    """Per player: a strength p such that p_a / (p_a + p_b) is the expected score of a against b.
+
+    Fitted by maximum likelihood with the minorize-maximize update
+    p_a <- W_a / sum_b n_ab / (p_a + p_b), a draw counting half a win. Every
+    player also gets one drawn game against a fixed reference player of
+    strength 1: this keeps players without wins or losses finite and fixes
+    the scale, so strengths of separate communities are comparable. Plain
+    updates converge slowly when strengths spread widely, so they are
+    accelerated with SQUAREM (Varadhan and Roland, 2008): two updates give a
+    direction and a step length (two sums over players), one extrapolated
+    point is taken and one more update stabilizes it. Cycles stop when no
+    log-strength moves by more than `tol`. `rating` puts p on the Elo scale
+    (1500 at the reference strength).
+    """
+    pairs = pair_results(games).persist(StorageLevel.MEMORY_AND_DISK)
+    # A cycle reads the start point after writing four rounds, so five stay.
+    rounds = storage.Rounds(games.sparkSession, "bradley_terry", keep=5)
+    totals = pairs.groupBy(F.col("a").alias("player")).agg(
+        F.sum("n").alias("games"), F.sum("score").alias("score")
+    )
+    players = vertices(games).join(totals, "player", "left").select(
+        "player",
+        F.coalesce("games", F.lit(0.0)).alias("games"),
+        (F.coalesce("score", F.lit(0.0)) + F.lit(0.5)).alias("wins"),
+    )
+    players = players.persist(StorageLevel.MEMORY_AND_DISK)
+    theta = rounds.save(players.select("player", F.lit(0.0).alias("t")))
+    for _ in range(max_cycles):
+        t1 = _mm_step(pairs, players, theta, rounds)
+        t2 = _mm_step(pairs, players, t1, rounds)
+        three = (
+            theta.withColumnRenamed("t", "t0")
+            .join(t1.withColumnRenamed("t", "t1"), "player")
+            .join(t2.withColumnRenamed("t", "t2"), "player")
+            .select("player", "t0", (F.col("t1") - F.col("t0")).alias("r"),
+                    (F.col("t2") - 2 * F.col("t1") + F.col("t0")).alias("v"))
+        )
+        norm_r, norm_v = three.agg(
+            F.sqrt(F.sum(F.col("r") * F.col("r"))), F.sqrt(F.sum(F.col("v") * F.col("v")))
+        ).first()
+        if not norm_v:
+            theta = t2
+            break
+        alpha = min(-norm_r / norm_v, -1.0)
+        jumped = rounds.save(three.select(
+            "player", (F.col("t0") - 2 * alpha * F.col("r") + alpha * alpha * F.col("v")).alias("t")
+        ))
+        settled = _mm_step(pairs, players, jumped, rounds)
+        change = settled.withColumnRenamed("t", "t_new").join(theta, "player").agg(
+            F.max(F.abs(F.col("t_new") - F.col("t")))
+        ).first()[0]
+        theta = settled
+        if change is None or change < tol:
+            break
+    pairs.unpersist()
+    return players.join(theta, "player").select(
+        "player",
+        F.col("games").cast("bigint").alias("games"),
+        (F.col("wins") - F.lit(0.5)).alias("score"),
+        F.exp("t").alias("strength"),
+        (F.lit(1500.0) + F.lit(400.0 / 2.302585092994046) * F.col("t")).alias("rating"),
+    )

@@ -254,3 +254,8 @@ def player_components(spark: SparkSession, folder: str) -> DataFrame:
 def player_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     """PageRank of players over edges from loser to winner."""
     return N.pagerank(games_of(spark, folder))
+
+
+def bradley_terry_strengths(spark: SparkSession, folder: str) -> DataFrame:
+    """Strength per player fitted so that expected scores best explain all results."""
+    return N.bradley_terry(games_of(spark, folder))

@@ -39,3 +39,37 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint into the shared folder (survives lost executors)."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
+class Rounds:
+    """Per-round tables of an iterative job, written as Parquet under a new folder of the shared folder.
+
+    Reading each round back from files cuts the plan (every round starts
+    from a plain scan) and gives the optimizer real sizes; a checkpointed
+    plan would carry the estimated sizes of its origin, which multiply with
+    each round of joins. A round's folder is removed once the next round is
+    written, so only the latest `keep` rounds stay.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, keep: int = 1):
+        self.spark = spark
+        self.root = run_dir(spark, name)
+        self.count = 0
+        self.keep = keep
+        self.kept = []
+
+    def save(self, df: DataFrame) -> DataFrame:
+        path = f"{self.root}/round-{self.count:06d}"
+        df.write.parquet(path)
+        saved = self.spark.read.parquet(path)
+        self.kept.append(path)
+        while len(self.kept) > self.keep:
+            _delete(self.spark, self.kept.pop(0))
+        self.count += 1
+        return saved

@@ -78,3 +78,27 @@ def test_pagerank_power_iteration(games):
     assert set(got) == set(names)
     assert abs(sum(got.values()) - 1) < 1e-9
     assert max(abs(got[p] - r[index[p]]) for p in names) < 1e-10
+
+
+def test_bradley_terry_solves_likelihood_equations(games):
+    df, rows = games
+    n = defaultdict(Counter)
+    score = Counter()
+    names = {p for g in rows for p in (g["white"], g["black"]) if p is not None}
+    for g in rows:
+        a, b, r = g["white"], g["black"], g["result"]
+        if a is None or b is None or a == b or r not in ("1-0", "0-1", "1/2-1/2"):
+            continue
+        s = {"1-0": 1.0, "0-1": 0.0, "1/2-1/2": 0.5}[r]
+        n[a][b] += 1
+        n[b][a] += 1
+        score[a] += s
+        score[b] += 1 - s
+    got = {r["player"]: r for r in N.bradley_terry(df).collect()}
+    assert set(got) == names
+    p = {x: got[x]["strength"] for x in names}
+    for x in names:
+        # At the maximum, expected and observed scores agree (one drawn game with the reference included).
+        expected = sum(c * p[x] / (p[x] + p[y]) for y, c in n[x].items()) + p[x] / (p[x] + 1)
+        assert abs(expected - (score[x] + 0.5)) <= 1e-4 * (score[x] + 1), x
+        assert got[x]["score"] == score[x]
