@@ -79,7 +79,8 @@ def run_reports(spark: SparkSession, folder: str, names=REPORTS, out: str = None
     """Parse the archive once and write the chosen reports; one row per report with its row count.
 
     Unknown names fail before anything is written. The parsed games table is
-    written once to the shared folder and every report reads it from there.
+    written once to the shared folder and every report reads it from there;
+    the landing counts of all six pieces are computed in one pass.
     """
     names = list(names)
     unknown = [n for n in names if n not in REPORTS]
@@ -89,9 +90,18 @@ def run_reports(spark: SparkSession, folder: str, names=REPORTS, out: str = None
     games_path = f"{out}/games"
     G.games_from_records(records_of(spark, folder)).write.mode("overwrite").parquet(games_path)
     games = spark.read.parquet(games_path)
+    squares = None
+    if any(n in PIECE_OF_REPORT for n in names):
+        # All six piece reports come from one pass over the moves, saved once.
+        R.piece_square_counts(games).write.mode("overwrite").parquet(f"{out}/piece_square_counts")
+        squares = spark.read.parquet(f"{out}/piece_square_counts")
     counts = []
     for name in names:
-        saved = save_report(spark, report(games, name), name, out)
+        if name in PIECE_OF_REPORT:
+            df = squares.where(F.col("Piece") == PIECE_OF_REPORT[name]).select("Location", "Count")
+        else:
+            df = report(games, name)
+        saved = save_report(spark, df, name, out)
         counts.append((name, saved.count()))
     return spark.createDataFrame(counts, "report string, rows bigint")
 
