@@ -14,6 +14,7 @@ from knightshift.operators import games as G
 from knightshift.operators import graph as N
 from knightshift.operators import players as P
 from knightshift.operators import reports as R
+from knightshift.operators import similarity as M
 from knightshift.operators import stats as S
 from knightshift.sources.records import read_table
 
@@ -259,3 +260,8 @@ def player_pagerank(spark: SparkSession, folder: str) -> DataFrame:
 def bradley_terry_strengths(spark: SparkSession, folder: str) -> DataFrame:
     """Strength per player fitted so that expected scores best explain all results."""
     return N.bradley_terry(games_of(spark, folder))
+
+
+def near_duplicate_games(spark: SparkSession, folder: str) -> DataFrame:
+    """Games whose move lists nearly repeat another game's, paired with a representative."""
+    return M.near_duplicates(games_of(spark, folder))
