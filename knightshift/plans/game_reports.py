@@ -15,6 +15,7 @@ from knightshift.operators import graph as N
 from knightshift.operators import players as P
 from knightshift.operators import reports as R
 from knightshift.operators import similarity as M
+from knightshift.operators import styles as Y
 from knightshift.operators import stats as S
 from knightshift.sources.records import read_table
 
@@ -265,3 +266,8 @@ def bradley_terry_strengths(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_games(spark: SparkSession, folder: str) -> DataFrame:
     """Games whose move lists nearly repeat another game's, paired with a representative."""
     return M.near_duplicates(games_of(spark, folder))
+
+
+def opening_repertoire_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Players grouped into styles by k-means over their opening-family shares."""
+    return Y.repertoire_clusters(games_of(spark, folder))
