@@ -13,6 +13,7 @@ from knightshift.operators import catalog as C
 from knightshift.operators import games as G
 from knightshift.operators import graph as N
 from knightshift.operators import players as P
+from knightshift.operators import outcomes as O
 from knightshift.operators import reports as R
 from knightshift.operators import similarity as M
 from knightshift.operators import styles as Y
@@ -271,3 +272,8 @@ def near_duplicate_games(spark: SparkSession, folder: str) -> DataFrame:
 def opening_repertoire_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Players grouped into styles by k-means over their opening-family shares."""
     return Y.repertoire_clusters(games_of(spark, folder))
+
+
+def result_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Win, draw and loss probabilities for games from October 2024 on, trained on earlier games."""
+    return O.result_model(games_of(spark, folder))
