@@ -36,6 +36,33 @@ def destination(token: Column) -> Column:
     return F.right(F.translate(s, "x", ""), F.lit(2))
 
 
+def _castle(kind: str, ply: Column) -> Column:
+    white = ply % 2 == 0
+    wk, wr = CASTLING[("White", kind)]
+    bk, br = CASTLING[("Black", kind)]
+    return F.array(
+        F.struct(F.lit("K").alias("piece"), F.when(white, wk).otherwise(bk).alias("location")),
+        F.struct(F.lit("R").alias("piece"), F.when(white, wr).otherwise(br).alias("location")),
+    )
+
+
+def compat_landings(token: Column, ply: Column) -> Column:
+    """Landings as a line-by-line reader finds them: castling only when written bare.
+
+    `O-O+` or `O-O?!` lands nothing, since castling is looked up before marks
+    are stripped; every other token is read as in `landings`.
+    """
+    piece = moved_piece(token)
+    one = F.array(F.struct(piece.alias("piece"), destination(token).alias("location")))
+    none = F.array().cast("array<struct<piece:string,location:string>>")
+    return (
+        F.when(token == "O-O", _castle("O-O", ply))
+        .when(token == "O-O-O", _castle("O-O-O", ply))
+        .when(piece.isNotNull(), one)
+        .otherwise(none)
+    )
+
+
 def landings(token: Column, ply: Column) -> Column:
     """array<struct<piece, location>> of the squares a move lands pieces on.
 

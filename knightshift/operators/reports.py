@@ -132,6 +132,25 @@ def piece_squares(games: DataFrame, piece: str) -> DataFrame:
     )
 
 
+def piece_square_counts_compat(records: DataFrame) -> DataFrame:
+    """Landings per (Piece, Location) counted as the original line parser did, from raw records.
+
+    Records whose movetext lacks `1. ` are dropped; moves are the pieces of
+    the single-space split kept by `pgn.compat_tokens`, so leaked comment
+    words shift the colours; castling with a mark counts nothing. Each
+    record counts once however often it was delivered.
+    """
+    text = pgn.normalize(F.col("value"))
+    moves = records.select("record_id", pgn.compat_movetext(text).alias("_moves")).where(
+        F.col("_moves").contains("1. ")
+    ).dropDuplicates(["record_id"])
+    tokens = moves.select(F.posexplode(pgn.compat_tokens(F.col("_moves"))).alias("ply", "token"))
+    landed = tokens.select(F.inline(san.compat_landings(F.col("token"), F.col("ply"))))
+    return landed.groupBy(F.col("piece").alias("Piece"), F.col("location").alias("Location")).agg(
+        F.count("*").alias("Count")
+    )
+
+
 def board_matrix(spark: SparkSession, counts: DataFrame) -> DataFrame:
     """Eight rows per piece (Rank 1-8), one column per file a-h, 0 where unvisited.
 

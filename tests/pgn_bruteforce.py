@@ -179,3 +179,28 @@ def evaluation(comments):
         return Decimal(text)
     except InvalidOperation:
         return None
+
+
+def compat_landings(value: str):
+    """(piece, square) landings as the original line parser found them, or None when the record is dropped."""
+    text = value.replace("\r", "").replace("\ufeff", "")
+    lines = text.split("\n")
+    moves = " ".join(ln for ln in lines if ln != "" and not re.match(r'^\[[A-Za-z0-9_]+\s+"', ln))
+    if "1. " not in moves:
+        return None
+    castles = {("O-O", 0): [("K", "g1"), ("R", "f1")], ("O-O-O", 0): [("K", "c1"), ("R", "d1")],
+               ("O-O", 1): [("K", "g8"), ("R", "f8")], ("O-O-O", 1): [("K", "c8"), ("R", "d8")]}
+    out = []
+    pieces = [p for p in moves.split(" ") if not any(c in p for c in ".{}%")]
+    for i, t in enumerate(pieces):
+        if (t, i % 2) in castles:
+            out.extend(castles[(t, i % 2)])
+            continue
+        if t[:1] in ("K", "Q", "R", "B", "N"):
+            piece = t[0]
+        elif t[:1] and t[0] in "abcdefgh":
+            piece, t = "P", t.split("=")[0]
+        else:
+            continue
+        out.append((piece, "".join(c for c in t if c not in "+?#x!")[-2:]))
+    return out

@@ -165,3 +165,14 @@ def test_dedupe_and_summary(spark):
         assert row["records"] == len(mine)
         assert row["bytes"] == sum(len(r["value"].encode("utf-8")) for r in mine)
         assert row["invalid"] == sum(not B.parse(r["value"])["valid"] for r in mine)
+
+
+def test_compat_landings_match_bruteforce(spark):
+    path = os.path.join(data_root(), "odd")
+    seen = {r["record_id"]: r["value"] for r in record_dicts(spark, path)}
+    expected = Counter()
+    for value in seen.values():
+        for landing in B.compat_landings(value) or []:
+            expected[landing] += 1
+    got = {(r["Piece"], r["Location"]): r["Count"] for r in R.piece_square_counts_compat(jobs.records_of(spark, path)).collect()}
+    assert got == dict(expected)
