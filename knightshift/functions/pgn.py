@@ -160,10 +160,26 @@ def compat_tokens(moves: Column) -> Column:
     return F.filter(F.split(moves, " "), lambda p: ~p.rlike(r"[.{}%]"))
 
 
+def compat_tag(text: Column, name: str) -> Column:
+    """Text between the first two quotes of the last `[name` line, '' if none.
+
+    An escaped quote ends the value, as in a reader that splits on quotes.
+    """
+    values = F.regexp_extract_all(text, F.lit(rf'(?m)^\[ *{name} *"([^"\n]*)'), F.lit(1))
+    return F.coalesce(F.try_element_at(values, F.lit(-1)), F.lit(""))
+
+
 def compat_result(text: Column) -> Column:
     """Text between the first two quotes of the last `[Result` line, '' if none."""
-    values = F.regexp_extract_all(text, F.lit(r'(?m)^\[ *Result *"([^"\n]*)'), F.lit(1))
-    return F.coalesce(F.try_element_at(values, F.lit(-1)), F.lit(""))
+    return compat_tag(text, "Result")
+
+
+def compat_rating(text: Column, name: str) -> Column:
+    """A rating tag read leniently: 0 when absent, NULL when not an integer."""
+    value = compat_tag(text, name)
+    return F.when(value == "", F.lit(0).cast("bigint")).otherwise(
+        F.when(value.rlike("^[0-9]+$"), value.try_cast("bigint"))
+    )
 
 
 def strip_marks(token: Column) -> Column:

@@ -132,6 +132,25 @@ def piece_squares(games: DataFrame, piece: str) -> DataFrame:
     )
 
 
+def top_openings_compat(records: DataFrame, k: int = 10) -> DataFrame:
+    """Top openings by rating band counted as the original job did, from raw records.
+
+    Absent rating tags read as 0 and pass the rating filter (halving the
+    mean); an absent Opening is the empty name; records whose movetext lacks
+    `1. ` are dropped; each record counts once.
+    """
+    text = pgn.normalize(F.col("value"))
+    tagged = records.select(
+        "record_id",
+        pgn.compat_rating(text, "WhiteElo").alias("white_elo"),
+        pgn.compat_rating(text, "BlackElo").alias("black_elo"),
+        pgn.compat_tag(text, "Opening").alias("opening"),
+        pgn.compat_movetext(text).alias("_moves"),
+    ).where(F.col("_moves").contains("1. ")).dropDuplicates(["record_id"])
+    rated = tagged.where(F.col("white_elo").isNotNull() & F.col("black_elo").isNotNull())
+    return top_openings(rated, k)
+
+
 def piece_square_counts_compat(records: DataFrame) -> DataFrame:
     """Landings per (Piece, Location) counted as the original line parser did, from raw records.
 

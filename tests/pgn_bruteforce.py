@@ -204,3 +204,25 @@ def compat_landings(value: str):
             continue
         out.append((piece, "".join(c for c in t if c not in "+?#x!")[-2:]))
     return out
+
+
+def compat_opening_row(value: str):
+    """(opening, white rating, black rating) as the original job read them, or None when dropped."""
+    text = value.replace("\r", "").replace("\ufeff", "")
+    lines = text.split("\n")
+    tags = {}
+    for line in lines:
+        m = re.match(r'^\[ *([A-Za-z]+) *"([^"\n]*)', line)
+        if m:
+            tags[m.group(1)] = m.group(2)
+    moves = " ".join(ln for ln in lines if ln != "" and not re.match(r'^\[[A-Za-z0-9_]+\s+"', ln))
+    if "1. " not in moves:
+        return None
+
+    def rating(name):
+        v = tags.get(name, "")
+        if v == "":
+            return 0
+        return int(v) if re.fullmatch(r"[0-9]+", v) else None
+
+    return tags.get("Opening", ""), rating("WhiteElo"), rating("BlackElo")

@@ -176,3 +176,24 @@ def test_compat_landings_match_bruteforce(spark):
             expected[landing] += 1
     got = {(r["Piece"], r["Location"]): r["Count"] for r in R.piece_square_counts_compat(jobs.records_of(spark, path)).collect()}
     assert got == dict(expected)
+
+
+def test_compat_openings_match_bruteforce(spark):
+    path = os.path.join(data_root(), "odd")
+    seen = {r["record_id"]: r["value"] for r in record_dicts(spark, path)}
+    table = Counter()
+    for value in seen.values():
+        row = B.compat_opening_row(value)
+        if row is None or row[1] is None or row[2] is None:
+            continue
+        elo = (row[1] + row[2]) / 2
+        band = "Below1500" if 0 <= elo < 1500 else "From1500To2000" if elo < 2000 else "Above2000" if elo <= 9999 else None
+        if band is not None:
+            table[(row[0], band)] += 1
+    openings = {o for o, _ in table}
+    totals = {o: sum(table[(o, b)] for b in ("Below1500", "From1500To2000", "Above2000")) for o in openings}
+    top = sorted(openings, key=lambda o: (-totals[o], o))[:10]
+    got = [tuple(r) for r in R.top_openings_compat(jobs.records_of(spark, path)).collect()]
+    assert sorted(got, key=lambda r: (-r[4], r[0])) == [
+        (o, table[(o, "Below1500")], table[(o, "From1500To2000")], table[(o, "Above2000")], totals[o]) for o in top
+    ]
