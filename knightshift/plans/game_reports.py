@@ -8,6 +8,7 @@ returns the report as a lazy DataFrame.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from knightshift.operators import activity as V
 from knightshift.operators import approx as X
 from knightshift.operators import catalog as C
 from knightshift.operators import games as G
@@ -277,3 +278,8 @@ def opening_repertoire_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def result_model(spark: SparkSession, folder: str) -> DataFrame:
     """Win, draw and loss probabilities for games from October 2024 on, trained on earlier games."""
     return O.result_model(games_of(spark, folder))
+
+
+def player_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Playing sessions per player (at most 30 minutes between starts) over the games table."""
+    return V.player_sessions(games_of(spark, folder))
