@@ -6,6 +6,7 @@ the session's shared folder). Jobs return their written output read back,
 so the returned rows are exactly what was saved.
 """
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,9 +39,13 @@ def ingest(spark: SparkSession, records: DataFrame, out: str) -> DataFrame:
     Writes `out/games` (one row per Site) and `out/quarantine` (record_id,
     archive, fetched_at, reasons). Returns the games table read back.
     """
-    parsed = G.parse_records(records)
-    G.quarantine(parsed).write.mode("overwrite").parquet(f"{out}/quarantine")
-    write_games(G.latest_per_site(parsed), f"{out}/games")
+    # Parsed once for both outputs: kept (spilling to disk) between the two writes.
+    parsed = G.parse_records(records).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        G.quarantine(parsed).write.mode("overwrite").parquet(f"{out}/quarantine")
+        write_games(G.latest_per_site(parsed), f"{out}/games")
+    finally:
+        parsed.unpersist()
     return spark.read.schema(schemas.GAMES_PGN).parquet(f"{out}/games")
 
 
