@@ -10,10 +10,10 @@ checkpoint in `out`.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from knightshift import schemas, storage
+from knightshift import storage
 from knightshift.operators import activity as A
-from knightshift.operators import reports as R
-from knightshift.sources.game_store import GameStore, is_committed
+from knightshift.sources.game_store import GameStore
+from knightshift.streaming.aggregates import IncrementalPlies
 from knightshift.streaming.ingest import run_ingest
 
 RECORDS_FILE = "pgn_records.parquet"
@@ -32,17 +32,14 @@ def stream_archive_ingest(spark: SparkSession, folder: str, out: str = None, **s
 
 
 def stream_plies_outcomes(spark: SparkSession, folder: str, out: str = None, **stream) -> DataFrame:
-    """Outcomes by length, saved again after every batch; the saved report read back."""
+    """Outcomes by length, saved again after every batch from that batch's changes; the latest read back."""
     out = out or storage.run_dir(spark, "stream_plies_outcomes")
-    saved = f"{out}/report"
 
     def refresh(store: GameStore, batch_id: int) -> None:
-        R.plies_outcomes(store.games()).write.mode("overwrite").parquet(saved)
+        IncrementalPlies(store).update(f"{batch_id:012d}")
 
     store = ingest_stream(spark, folder, out, after_batch=refresh, **stream)
-    if not is_committed(spark, saved):
-        refresh(store, -1)
-    return spark.read.schema(schemas.PLIES_REPORT).parquet(saved)
+    return IncrementalPlies(store).report()
 
 
 def stream_daily_opening_counts(spark: SparkSession, folder: str, out: str = None, **stream) -> DataFrame:

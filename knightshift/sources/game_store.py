@@ -82,13 +82,18 @@ class GameStore:
     def has_any(self) -> bool:
         return bool(committed_folders(self.spark, f"{self.root}/parts"))
 
-    def parts(self) -> DataFrame:
-        """Every parsed row of every committed part."""
+    def batch_ids(self) -> list:
+        """Ids of the committed batches, in name order."""
         paths = committed_folders(self.spark, f"{self.root}/parts")
+        return [p.rstrip("/").rsplit("batch=", 1)[1] for p in paths]
+
+    def parts(self, batch_ids=None) -> DataFrame:
+        """Every parsed row of the committed parts (of `batch_ids` only, if given)."""
+        ids = self.batch_ids() if batch_ids is None else [b for b in batch_ids if self.has_batch(b)]
         schema = self._part_schema()
-        if not paths:
+        if not ids:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*[self.part_path(b) for b in ids])
 
     def games(self) -> DataFrame:
         """The games table (snake_case columns), one row per site."""

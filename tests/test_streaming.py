@@ -13,10 +13,12 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from knightshift import schemas
 from knightshift.operators import activity as A
 from knightshift.plans import incremental, jobs, saved_reports, stream_reports
 from knightshift.plans.game_reports import games_of, openings_top10, plies_outcomes
 from knightshift.sources.game_store import GameStore
+from knightshift.streaming.aggregates import IncrementalPlies
 
 
 def frozen(value):
@@ -171,3 +173,35 @@ def test_monthly_leaderboard_brute_force(spark, sf001):
         ranked = sorted(((-n, p) for (m, p), n in wins.items() if m == month))[:10]
         expected |= {(month, i + 1, p, -n) for i, (n, p) in enumerate(ranked)}
     assert {tuple(r) for r in A.monthly_leaderboard(games).collect()} == expected
+
+
+def test_plies_report_updates_batch_by_batch(spark, staged, sf001, tmp_path):
+    root, files = staged
+    out = str(tmp_path / "plies")
+    source = feed(root, files, [0, 1])
+    stream_reports.stream_plies_outcomes(spark, source, out, files_per_batch=1, pattern="*.parquet")
+    # The rest after a stop, including a second delivery of file 1: every version is built from the one before.
+    feed(root, files, [2, 3, 5])
+    plies = stream_reports.stream_plies_outcomes(spark, source, out, files_per_batch=1, pattern="*.parquet")
+    store = GameStore(spark, out)
+    assert len(store.batch_ids()) == 5
+    assert len(IncrementalPlies(store).versions()) == 5
+    expected = jobs.plies_report_job(spark, sf001, str(tmp_path / "job"))
+    assert rows_of(plies) == rows_of(expected)
+
+
+def test_plies_report_replaces_a_refetched_game(spark, tmp_path):
+    # Made-up records: game "g" fetched twice with different results, game "h" once.
+    def record(rid, site, result, moves, day):
+        value = f'[Event "Rated Blitz game"]\n[Site "https://example.org/{site}"]\n[Result "{result}"]\n\n{moves} {result}\n\n'
+        return (rid, "export_2024-01_000.pgn", rid * 100, datetime.datetime(2024, 2, day), value)
+
+    store = GameStore(spark, str(tmp_path / "store"))
+    report = IncrementalPlies(store)
+    first = [record(1, "g", "1-0", "1. e4 e5", 1), record(2, "h", "0-1", "1. d4", 1)]
+    second = [record(3, "g", "1/2-1/2", "1. e4 e5 2. Nf3", 2), record(1, "g", "1-0", "1. e4 e5", 1)]
+    for batch_id, rows in (("000000000000", first), ("000000000001", second)):
+        store.commit(batch_id, spark.createDataFrame(rows, schemas.RECORDS))
+        report.update(batch_id)
+    got = {tuple(r) for r in report.report().collect()}
+    assert got == {(1, 1, 0, 0), (3, 0, 0, 1)}
