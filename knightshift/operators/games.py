@@ -132,5 +132,11 @@ def to_pgn_columns(games: DataFrame) -> DataFrame:
 
 
 def distinct_games(games: DataFrame) -> DataFrame:
-    """Rows of the games table that share a site are copies: keep one."""
-    return games.dropDuplicates(["site"])
+    """Rows of the games table that share a site are copies: keep one.
+
+    A rank filter over site rather than `dropDuplicates`: Spark cuts each map
+    task to one row per site before the shuffle, and the array of moves does
+    not force a sort-based aggregate.
+    """
+    first = Window.partitionBy("site").orderBy("site")
+    return games.withColumn("_copy", F.row_number().over(first)).where("_copy = 1").drop("_copy")
