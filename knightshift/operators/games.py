@@ -116,7 +116,7 @@ def quarantine(parsed: DataFrame) -> DataFrame:
     return (
         parsed.where(~F.col("valid"))
         .select("record_id", "archive", "fetched_at", "reasons")
-        .dropDuplicates(["record_id"])
+        .transform(lambda df: one_row_per(df, "record_id"))
     )
 
 
@@ -131,12 +131,17 @@ def to_pgn_columns(games: DataFrame) -> DataFrame:
     return games.select(*cols, F.col("notations").alias("Notations"))
 
 
-def distinct_games(games: DataFrame) -> DataFrame:
-    """Rows of the games table that share a site are copies: keep one.
+def one_row_per(df: DataFrame, key: str) -> DataFrame:
+    """One row of each group of rows sharing `key`, for tables where such rows are copies.
 
-    A rank filter over site rather than `dropDuplicates`: Spark cuts each map
-    task to one row per site before the shuffle, and the array of moves does
-    not force a sort-based aggregate.
+    A rank filter rather than `dropDuplicates`: Spark cuts each map task to
+    one row per key before the shuffle, and array columns do not force a
+    sort-based aggregate.
     """
-    first = Window.partitionBy("site").orderBy("site")
-    return games.withColumn("_copy", F.row_number().over(first)).where("_copy = 1").drop("_copy")
+    first = Window.partitionBy(key).orderBy(key)
+    return df.withColumn("_copy", F.row_number().over(first)).where("_copy = 1").drop("_copy")
+
+
+def distinct_games(games: DataFrame) -> DataFrame:
+    """Rows of the games table that share a site are copies: keep one."""
+    return one_row_per(games, "site")

@@ -41,7 +41,7 @@ def validate_records(records: DataFrame) -> DataFrame:
     return (
         checked.select("record_id", "archive", reasons.alias("reasons"))
         .where(F.size("reasons") > 0)
-        .dropDuplicates(["record_id"])
+        .transform(lambda df: G.one_row_per(df, "record_id"))
     )
 
 
