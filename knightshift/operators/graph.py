@@ -36,37 +36,63 @@ def links(games: DataFrame) -> DataFrame:
     return pairs.select("e.src", "e.dst").distinct()
 
 
-def components(games: DataFrame, max_rounds: int = 10_000) -> DataFrame:
-    """Per player: component (the smallest name reachable through games) and component_size.
-
-    Each round, every player takes the smallest label among itself and its
-    neighbours; labels stop changing after as many rounds as the longest
-    shortest path to a component's smallest name.
+def connected_components(edges: DataFrame, name: str = "components", max_rounds: int = 200) -> DataFrame:
+    """Per node of the undirected edges (src, dst): node and component, the smallest node it can reach.
+
+    Alternates two rewrites until the edges no longer change: large-star
+    links every larger neighbour of a node to the node's smallest neighbour,
+    small-star does the same for the smaller ones. Path lengths shrink by a
+    constant factor per round, so long chains need few rounds. The number of
+    edges never grows. Raises RuntimeError if `max_rounds` does not suffice.
     """
-    edges = links(games).persist(StorageLevel.MEMORY_AND_DISK)
-    rounds = storage.Rounds(games.sparkSession, "player_components")
-    labels = vertices(games).select("player", F.col("player").alias("label"))
+    rounds = storage.Rounds(edges.sparkSession, name)
+    total = F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))
+    stars = rounds.save(
+        edges.where(F.col("src") != F.col("dst"))
+        .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct()
+    )
+    before = stars.agg(F.count("*"), total).first()
     for _ in range(max_rounds):
-        offered = (
-            edges.join(labels.withColumnRenamed("player", "src"), "src")
-            .groupBy(F.col("dst").alias("player"))
-            .agg(F.min("label").alias("offer"))
-        )
-        updated = labels.join(offered, "player", "left").select(
-            "player",
-            F.least("label", F.coalesce("offer", "label")).alias("label"),
-            (F.col("offer") < F.col("label")).alias("changed"),
+        if not before[0]:
+            break
+        both = stars.unionByName(stars.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        lowest = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("low"))
+        large = (
+            both.where(F.col("dst") > F.col("src")).join(lowest, "src")
+            .select(F.col("dst").alias("src"), F.col("low").alias("dst")).distinct()
         )
-        updated = rounds.save(updated)
-        changed = updated.where("changed").limit(1).count()
-        labels = updated.select("player", "label")
-        if not changed:
+        # Every edge now points from the larger node to the smaller one.
+        lowest = large.groupBy("src").agg(F.min("dst").alias("low"))
+        small = large.join(lowest, "src").select(
+            F.explode(F.array(F.struct("src", F.col("low").alias("dst")),
+                              F.struct(F.col("dst").alias("src"), F.col("low").alias("dst")))).alias("e")
+        ).select("e.src", "e.dst").where(F.col("src") != F.col("dst")).distinct()
+        stars = rounds.save(small)
+        after = stars.agg(F.count("*"), total).first()
+        if after == before:
             break
-    sizes = labels.groupBy(F.col("label")).agg(F.count("*").alias("component_size"))
-    edges.unpersist()
-    return labels.join(sizes, "label").select(
-        "player", F.col("label").alias("component"), "component_size"
+        before = after
+    else:
+        raise RuntimeError(f"components not settled after {max_rounds} rounds")
+    hubs = stars.select(F.col("dst").alias("node")).distinct()
+    return stars.select(F.col("src").alias("node"), F.col("dst").alias("component")).unionByName(
+        hubs.select("node", F.col("node").alias("component"))
+    )
+
+
+def components(games: DataFrame) -> DataFrame:
+    """Per player: component (the smallest name reachable through games) and component_size.
+
+    Players without an opponent other than themselves are components of one.
+    The sizes are few rows against the players, one per component.
+    """
+    found = connected_components(links(games).where(F.col("src") > F.col("dst")), "player_components")
+    labels = vertices(games).join(found.withColumnRenamed("node", "player"), "player", "left").select(
+        "player", F.coalesce("component", "player").alias("component")
     )
+    labels = storage.materialize(labels, "player_components")
+    sizes = labels.groupBy("component").agg(F.count("*").alias("component_size"))
+    return labels.join(sizes, "component").select("player", "component", "component_size")
 
 
 def loss_edges(games: DataFrame) -> DataFrame:
