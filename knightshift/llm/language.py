@@ -19,7 +19,7 @@ from knightshift.llm.text import per_row
 
 UNKNOWN = "und"
 WORD = re.compile(r"[^\W\d_]+")
-LONGEST = 5
+LONGEST = 4
 
 
 def grams(word: str, size: int) -> list[str]:
@@ -101,7 +101,7 @@ class Scorer(dict):
         return self.model.langs[best], float(odds[best] / odds.sum())
 
 
-def learn(labelled: DataFrame, docs_per_lang: int = 2000, entries: int = 10000, penalty: float = -14.0) -> Model:
+def learn(labelled: DataFrame, docs_per_lang: int = 2000, entries: int = 5000, penalty: float = -14.0) -> Model:
     """A model from labelled texts (text, lang).
 
     It is fitted on a random sample of about `docs_per_lang` texts of each
