@@ -54,6 +54,8 @@ def probabilities(docs: DataFrame, power: float = 0.7, tolerance: float = 1e-6,
     cells = storage.materialize(cells.withColumn("weight", F.col("tokens")), "mixing")
     rounds = storage.Rounds(docs.sparkSession, "mixing")
     for _ in range(max_turns):
+        # The combinations are few, and in one partition no sweep has to move them.
+        cells = cells.repartition(1)
         for dim in DIMENSIONS * sweeps:
             present = F.sum("weight").over(Window.partitionBy(dim))
             cells = cells.withColumn("weight", F.col("weight") * F.col(f"{dim}_share") / present)

@@ -5,8 +5,8 @@ Every document gets one MinHash slot per bin of a single hash of its shingles
 of its own (optimal densification). Documents that agree on a band of slots
 share a bucket. A bucket proposes a star: its members paired with one hub, so
 pairs grow with the members and not with their square. Pairs are confirmed on
-the full shingle sets. Buckets that still hold several groups propose another
-star around another hub, until a round confirms nothing new.
+the full shingle sets. Buckets that still hold several groups then propose
+stars around a few other hubs, until a round confirms nothing new.
 
 Documents with equal shingle sets are one class and take part as one.
 """
@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from knightshift import storage
@@ -26,6 +26,8 @@ from knightshift.operators.graph import connected_components
 #: With 32 bands of 4 slots a pair of similarity 0.75 misses every bucket about 5 times in a million.
 BANDS, BAND_SLOTS = 32, 4
 BINS = BANDS * BAND_SLOTS
+#: Stars per bucket after the first round.
+HUBS = 8
 #: Bins that an empty bin looks at, in order, until one is filled.
 DETOURS = np.random.default_rng(5).integers(0, BINS, (BINS, 64 * BINS), dtype=np.int16)
 
@@ -117,25 +119,27 @@ def groups(docs: DataFrame, size: int = 5, percent: int = 75, max_rounds: int =
         docs.select(F.col("doc_id").cast("long"), "text").join(members.select("doc_id").distinct(), "doc_id", "semi"),
         "near_duplicates")
 
-    links, labels = None, None
+    labels = None
     for turn in range(max_rounds):
         labelled = members.withColumn("label", F.col("doc_id")) if labels is None else (
             members.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
             .select("doc_id", "bucket", F.coalesce("component", "doc_id").alias("label")))
-        order = F.xxhash64("doc_id", F.lit(turn))
-        hubs = labelled.groupBy("bucket").agg(
-            F.min_by("doc_id", order).alias("hub"), F.min_by("label", order).alias("hub_label"),
-            F.min("label").alias("low"), F.max("label").alias("high"),
-        ).where("low < high").select("bucket", "hub", "hub_label")
+        if turn:  # most buckets hold one group by now
+            mixed = labelled.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+            labelled = labelled.join(mixed.where("low < high").select("bucket"), "bucket")
+        order = Window.partitionBy("bucket").orderBy(F.xxhash64("doc_id", F.lit(turn)))
+        hubs = labelled.withColumn("place", F.row_number().over(order)).where(F.col("place") <= (HUBS if turn else 1))
+        hubs = hubs.select("bucket", F.col("doc_id").alias("hub"), F.col("label").alias("hub_label"))
         pairs = (
             labelled.join(hubs, "bucket").where(F.col("label") != F.col("hub_label"))
-            .select(F.col("hub").alias("src"), F.col("doc_id").alias("dst")).distinct()
+            .select(F.greatest("hub", "doc_id").alias("src"), F.least("hub", "doc_id").alias("dst")).distinct()
         )
         new = storage.materialize(confirmed(pairs, texts, size, percent), "near_duplicates")
         if new.isEmpty():
             break
-        links = new if links is None else links.unionByName(new)
-        labels = connected_components(links, "near_duplicates")
+        known = new if labels is None else new.unionByName(
+            labels.select(F.col("node").alias("src"), F.col("component").alias("dst")))
+        labels = connected_components(known, "near_duplicates")
     else:
         raise RuntimeError(f"new links still appear after {max_rounds} rounds")
 
