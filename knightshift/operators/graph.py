@@ -59,7 +59,7 @@ def connected_components(edges: DataFrame, name: str = "components", max_rounds:
         lowest = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("low"))
         large = (
             both.where(F.col("dst") > F.col("src")).join(lowest, "src")
-            .select(F.col("dst").alias("src"), F.col("low").alias("dst")).distinct()
+            .select(F.col("dst").alias("src"), F.col("low").alias("dst"))
         )
         # Every edge now points from the larger node to the smaller one.
         lowest = large.groupBy("src").agg(F.min("dst").alias("low"))
