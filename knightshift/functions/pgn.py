@@ -91,34 +91,39 @@ def _main_line(tokens: Column) -> Column:
 
 
 def movetext_body(moves: Column) -> Column:
-    """Movetext with comments and move numbers (also glued, as in `1.e4`) replaced by spaces."""
-    return F.regexp_replace(strip_comments(moves), r"\d+\.+", " ")
+    """Movetext with comments, move numbers and NAGs `$n` (also glued, as in `1.e4$1`) replaced by spaces."""
+    return F.regexp_replace(strip_comments(moves), r"\d+\.+|\$\d+", " ")
 
 
 def body_tokens(body: Column) -> Column:
     """Main-line tokens of a movetext body (see `movetext_body`), result token included.
 
-    Variations are dropped at any nesting depth; NAGs `$n` are dropped; moves
-    keep their marks as written. `body` should be a column reference, since it
+    Variations are dropped at any nesting depth; moves keep their marks as
+    written. `body` should be a column reference, since it
     is read more than once.
     """
     plain = _split_tokens(body)
     nested = _main_line(_split_tokens(F.regexp_replace(body, r"([()])", " $1 ")))
     tokens = F.when(body.contains("(") | body.contains(")"), nested).otherwise(plain)
-    return F.filter(tokens, lambda t: (t != "") & ~t.rlike(r"^\$[0-9]+$"))
+    return F.filter(tokens, lambda t: t != "")
 
 
-def annotated_body(moves: Column) -> Column:
-    """Movetext with each `{...}` comment kept as one token, `{[%clk0:03:00][%eval0.42]}`.
+def annotated_pieces(moves: Column) -> Column:
+    """Moves, result tokens, parentheses and whole `{...}` comments of a movetext, in order.
 
-    Comments are cut out exactly as `strip_comments` cuts them, but put back
-    with their spaces and parentheses removed, so a comment is a single token
-    and never opens a variation; move numbers outside comments are removed.
-    Splitting this text the way `body_tokens` does gives the same moves.
+    A comment is one piece whatever it contains, so its words never read as
+    moves and its parentheses never open a variation. An unfinished comment,
+    `;` comments, move numbers and NAGs are left out.
     """
-    cut = F.regexp_replace(moves, r"(\{[^}]*\})|\{[^}]*$|;[^\n]*", " $1 ")
-    glued = F.regexp_replace(cut, r"[\s()]+(?=[^{}]*\})", "")
-    return F.regexp_replace(glued, r"\d+\.+(?![^{}]*\})", " ")
+    found = F.regexp_extract_all(
+        moves, F.lit(r"\{[^}]*\}?|;[^\n]*|[()]|\d+\.+|\$\d+|(?:(?!\d+\.)[^\s(){;$])+"), F.lit(0))
+    return F.filter(found, lambda t: ~t.rlike(r"^(\d+\.+|\$\d+|;[^\n]*|\{[^}]*)$"))
+
+
+def annotated_tokens(pieces: Column) -> Column:
+    """Main-line pieces (see `annotated_pieces`, read more than once): each comment follows its move."""
+    return F.when(F.array_contains(pieces, "("), _main_line(pieces)).otherwise(
+        F.filter(pieces, lambda t: t != ")"))
 
 
 def is_comment(token: Column) -> Column:
@@ -160,13 +165,18 @@ def compat_tokens(moves: Column) -> Column:
     return F.filter(F.split(moves, " "), lambda p: ~p.rlike(r"[.{}%]"))
 
 
-def compat_tag(text: Column, name: str) -> Column:
-    """Text between the first two quotes of the last `[name` line, '' if none.
+def _compat_values(text: Column, name: str) -> Column:
+    """Text between the first two quotes of the last `[name` line, NULL if none.
 
     An escaped quote ends the value, as in a reader that splits on quotes.
     """
     values = F.regexp_extract_all(text, F.lit(rf'(?m)^\[ *{name} *"([^"\n]*)'), F.lit(1))
-    return F.coalesce(F.try_element_at(values, F.lit(-1)), F.lit(""))
+    return F.try_element_at(values, F.lit(-1))
+
+
+def compat_tag(text: Column, name: str) -> Column:
+    """Text between the first two quotes of the last `[name` line, '' if none."""
+    return F.coalesce(_compat_values(text, name), F.lit(""))
 
 
 def compat_result(text: Column) -> Column:
@@ -175,9 +185,9 @@ def compat_result(text: Column) -> Column:
 
 
 def compat_rating(text: Column, name: str) -> Column:
-    """A rating tag read leniently: 0 when absent, NULL when not an integer."""
-    value = compat_tag(text, name)
-    return F.when(value == "", F.lit(0).cast("bigint")).otherwise(
+    """A rating tag read leniently: 0 when absent, NULL when not an integer, as when present but empty."""
+    value = _compat_values(text, name)
+    return F.when(value.isNull(), F.lit(0).cast("bigint")).otherwise(
         F.when(value.rlike("^[0-9]+$"), value.try_cast("bigint"))
     )
 

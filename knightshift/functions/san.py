@@ -50,9 +50,10 @@ def compat_landings(token: Column, ply: Column) -> Column:
     """Landings as a line-by-line reader finds them: castling only when written bare.
 
     `O-O+` or `O-O?!` lands nothing, since castling is looked up before marks
-    are stripped; every other token is read as in `landings`.
+    are stripped. A token that starts with P, such as a leaked comment word,
+    lands a pawn; every other token is read as in `landings`.
     """
-    piece = moved_piece(token)
+    piece = F.when(token.startswith("P"), F.lit("P")).otherwise(moved_piece(token))
     one = F.array(F.struct(piece.alias("piece"), destination(token).alias("location")))
     none = F.array().cast("array<struct<piece:string,location:string>>")
     return (

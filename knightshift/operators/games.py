@@ -16,7 +16,7 @@ def tokenize(records: DataFrame, keep, annotated: bool = False) -> DataFrame:
     """Adds `_head` (tag section), `_tokens` (main line with result) and `_last` to records.
 
     With `annotated`, also `_annotated`: the main line with each move's
-    comments kept as tokens after it (see `pgn.annotated_body`).
+    comments kept as tokens after it (see `pgn.annotated_pieces`).
 
     Each step is its own projection over column references, so every regex
     and array function runs once per record. The tag section and tokens leave
@@ -33,11 +33,11 @@ def tokenize(records: DataFrame, keep, annotated: bool = False) -> DataFrame:
     )
     bodies = [pgn.movetext_body(F.col("_moves")).alias("_body")]
     if annotated:
-        bodies.append(pgn.annotated_body(F.col("_moves")).alias("_notes"))
+        bodies.append(pgn.annotated_pieces(F.col("_moves")).alias("_notes"))
     split = moves.select(*keep, "_head", *bodies)
     fields = [F.col("_head").alias("_head"), pgn.body_tokens(F.col("_body")).alias("_tokens")]
     if annotated:
-        fields.append(pgn.body_tokens(F.col("_notes")).alias("_annotated"))
+        fields.append(pgn.annotated_tokens(F.col("_notes")).alias("_annotated"))
     tokens = split.select(*keep, F.inline(F.array(F.struct(*fields))))
     return tokens.select("*", pgn.last_token(F.col("_tokens")).alias("_last"))
 

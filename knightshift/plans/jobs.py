@@ -51,7 +51,7 @@ def ingest(spark: SparkSession, records: DataFrame, out: str) -> DataFrame:
 
 def ingest_archive_games(spark: SparkSession, folder: str, out: str = None) -> DataFrame:
     """Typed games table from the export records of `folder`; invalid records quarantined."""
-    out = out or storage.output_dir(spark, "ingest_archive_games")
+    out = out or storage.output_dir(spark, "ingest_archive_games", folder)
     return ingest(spark, records_of(spark, folder), out)
 
 
@@ -91,7 +91,7 @@ def run_reports(spark: SparkSession, folder: str, names=REPORTS, out: str = None
     unknown = [n for n in names if n not in REPORTS]
     if unknown:
         raise ValueError(f"unknown reports {unknown}; expected names from {REPORTS}")
-    out = out or storage.output_dir(spark, "all_reports_job")
+    out = out or storage.output_dir(spark, "all_reports_job", folder)
     games_path = f"{out}/games"
     G.games_from_records(records_of(spark, folder)).write.mode("overwrite").parquet(games_path)
     games = spark.read.parquet(games_path)
@@ -113,7 +113,7 @@ def run_reports(spark: SparkSession, folder: str, names=REPORTS, out: str = None
 
 def report_job(spark: SparkSession, folder: str, name: str, out: str = None) -> DataFrame:
     """Whole job for one report: parse the records, compute the report, save it."""
-    out = out or storage.output_dir(spark, f"{name}_report")
+    out = out or storage.output_dir(spark, f"{name}_report", folder)
     games = G.games_from_records(records_of(spark, folder))
     return save_report(spark, report(games, name), name, out)
 

@@ -59,7 +59,7 @@ def write_games_partitioned(spark: SparkSession, folder: str, out: str = None) -
     leaves exactly one copy of every game. Readers that filter on month
     read only that month's folder.
     """
-    out = out or storage.output_dir(spark, "write_games_partitioned")
+    out = out or storage.output_dir(spark, "write_games_partitioned", folder)
     games = games_of(spark, folder).withColumn("month", month_of_play(F.col("utc_date")))
     (
         games.write.mode("overwrite")

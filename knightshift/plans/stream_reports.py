@@ -1,18 +1,20 @@
 """Streaming jobs: the games table and reports kept current as export records arrive.
 
-Every job reads the export records of a folder (`pgn_records.parquet`, or
-any Parquet files matching `pattern`) as a stream into a `GameStore` under
+Every job reads the export records of a folder (the table
+`pgn_records.parquet`, a file or a folder of part files, or else the files
+of the folder that match `pattern`) as a stream into a `GameStore` under
 `out`, then states its report over the store's games table. Because the
 store takes the newest record per site whatever the batches, each report
 equals the same report over a one-off ingest, across restarts from the
-checkpoint in `out`.
+checkpoint in `out`. By default `out` is one folder per job and input, so a
+second call reads only what has arrived since.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from knightshift import storage
 from knightshift.operators import activity as A
-from knightshift.sources.game_store import GameStore
+from knightshift.sources.game_store import GameStore, is_folder
 from knightshift.streaming.aggregates import IncrementalPlies
 from knightshift.streaming.ingest import run_ingest
 
@@ -20,23 +22,28 @@ RECORDS_FILE = "pgn_records.parquet"
 
 
 def ingest_stream(
-    spark: SparkSession, folder: str, out: str, files_per_batch: int = None, after_batch=None, pattern: str = RECORDS_FILE
+    spark: SparkSession, folder: str, out: str, files_per_batch: int = None, after_batch=None, pattern: str = None
 ) -> GameStore:
+    table = f"{folder.rstrip('/')}/{RECORDS_FILE}"
+    if pattern is None and is_folder(spark, table):
+        folder = table
+    elif pattern is None:  # a stream reads folders only
+        pattern = RECORDS_FILE
     return run_ingest(spark, folder, out, files_per_batch, after_batch, pattern)
 
 
 def stream_archive_ingest(spark: SparkSession, folder: str, out: str = None, **stream) -> DataFrame:
     """The games table (PGN column names) after the record stream has been read."""
-    out = out or storage.run_dir(spark, "stream_archive_ingest")
+    out = out or storage.output_dir(spark, "stream_archive_ingest", folder)
     return ingest_stream(spark, folder, out, **stream).games_pgn()
 
 
 def stream_plies_outcomes(spark: SparkSession, folder: str, out: str = None, **stream) -> DataFrame:
     """Outcomes by length, saved again after every batch from that batch's changes; the latest read back."""
-    out = out or storage.run_dir(spark, "stream_plies_outcomes")
+    out = out or storage.output_dir(spark, "stream_plies_outcomes", folder)
 
-    def refresh(store: GameStore, batch_id: int) -> None:
-        IncrementalPlies(store).update(f"{batch_id:012d}")
+    def refresh(store: GameStore, batch_id: str) -> None:
+        IncrementalPlies(store).update(batch_id)
 
     store = ingest_stream(spark, folder, out, after_batch=refresh, **stream)
     return IncrementalPlies(store).report()
@@ -44,29 +51,29 @@ def stream_plies_outcomes(spark: SparkSession, folder: str, out: str = None, **s
 
 def stream_daily_opening_counts(spark: SparkSession, folder: str, out: str = None, **stream) -> DataFrame:
     """Games per day of play and opening, late records counted in their own day."""
-    out = out or storage.run_dir(spark, "stream_daily_opening_counts")
+    out = out or storage.output_dir(spark, "stream_daily_opening_counts", folder)
     return A.daily_opening_counts(ingest_stream(spark, folder, out, **stream).games())
 
 
 def stream_hourly_results(spark: SparkSession, folder: str, out: str = None, **stream) -> DataFrame:
     """Results per one-hour window of game start."""
-    out = out or storage.run_dir(spark, "stream_hourly_results")
+    out = out or storage.output_dir(spark, "stream_hourly_results", folder)
     return A.hourly_results(ingest_stream(spark, folder, out, **stream).games())
 
 
 def stream_player_sessions(spark: SparkSession, folder: str, out: str = None, **stream) -> DataFrame:
     """Playing sessions per player (gaps of at most 30 minutes)."""
-    out = out or storage.run_dir(spark, "stream_player_sessions")
+    out = out or storage.output_dir(spark, "stream_player_sessions", folder)
     return A.player_sessions(ingest_stream(spark, folder, out, **stream).games())
 
 
 def stream_monthly_leaderboard(spark: SparkSession, folder: str, out: str = None, **stream) -> DataFrame:
     """The ten players with most wins in each month of play."""
-    out = out or storage.run_dir(spark, "stream_monthly_leaderboard")
+    out = out or storage.output_dir(spark, "stream_monthly_leaderboard", folder)
     return A.monthly_leaderboard(ingest_stream(spark, folder, out, **stream).games())
 
 
 def stream_ingest_audit(spark: SparkSession, folder: str, out: str = None, **stream) -> DataFrame:
     """Per export file: delivered rows, records, invalid records and repeated games."""
-    out = out or storage.run_dir(spark, "stream_ingest_audit")
+    out = out or storage.output_dir(spark, "stream_ingest_audit", folder)
     return A.ingest_audit(ingest_stream(spark, folder, out, **stream).parts())

@@ -40,18 +40,15 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _hadoop_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def committed_folders(spark: SparkSession, root: str) -> list:
     """Sub-folders of `root` whose Spark write finished, sorted by name."""
-    fs, p = _hadoop_path(spark, root)
-    if not fs.exists(p):
-        return []
-    found = []
-    for status in fs.listStatus(p):
-        if status.isDirectory():
-            path = status.getPath().toString()
-            if is_committed(spark, path):
-                found.append(path)
-    return sorted(found)
+    fs, p = _hadoop_path(spark, f"{root}/*/_SUCCESS")
+    return sorted(status.getPath().getParent().toString() for status in fs.globStatus(p) or [])
 
 
 class GameStore:
@@ -71,13 +68,28 @@ class GameStore:
         """Parse and write one batch of records; False if that batch was already committed.
 
         Every delivered row is kept in the part, valid or not, so audits can
-        count deliveries; the games table reads only valid rows.
+        count deliveries; the games table reads only valid rows. Invalid
+        records are also written to the quarantine, also when a run stopped
+        between the two writes is repeated.
         """
-        if self.has_batch(batch_id):
+        new = not self.has_batch(batch_id)
+        if new:
+            parsed = G.parse_records(records.select(*schemas.RECORDS.fieldNames()))
+            parsed.select(*PART_COLUMNS).write.mode("overwrite").parquet(self.part_path(batch_id))
+        held = f"{self.root}/quarantine/batch={batch_id}"
+        if not is_committed(self.spark, held):
+            bad = G.quarantine(self.parts([batch_id]))
+            if known := committed_folders(self.spark, f"{self.root}/quarantine"):
+                bad = bad.join(self.spark.read.parquet(*known).select("record_id"), "record_id", "left_anti")
+            bad.write.mode("overwrite").parquet(held)
+        return new
+
+    def add_new(self, records: DataFrame) -> bool:
+        """Commit the records whose record_id no part holds yet as one more batch; False if there are none."""
+        fresh = records.join(self.parts().select("record_id").distinct(), "record_id", "left_anti")
+        if fresh.isEmpty():
             return False
-        parsed = G.parse_records(records.select(*schemas.RECORDS.fieldNames()))
-        parsed.select(*PART_COLUMNS).write.mode("overwrite").parquet(self.part_path(batch_id))
-        return True
+        return self.commit(f"{len(self.batch_ids()):08d}-merge", fresh)
 
     def has_any(self) -> bool:
         return bool(committed_folders(self.spark, f"{self.root}/parts"))
@@ -104,8 +116,9 @@ class GameStore:
         return G.to_pgn_columns(self.games())
 
     def quarantine(self) -> DataFrame:
-        """Invalid records, each once, with the rules they break."""
-        return G.quarantine(self.parts())
+        """The written quarantine: invalid records, each once, with the rules they break."""
+        known = committed_folders(self.spark, f"{self.root}/quarantine")
+        return self.spark.read.parquet(*known) if known else G.quarantine(self.parts())
 
     def _part_schema(self):
         empty = self.spark.createDataFrame([], schemas.RECORDS)

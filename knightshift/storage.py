@@ -6,6 +6,7 @@ own; on a cluster the setting is required, because a machine-local folder
 is not visible to other executors.
 """
 
+import hashlib
 import tempfile
 import uuid
 
@@ -25,9 +26,9 @@ def shared_dir(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def output_dir(spark: SparkSession, name: str) -> str:
-    """Default output folder of a job: `<shared>/knightshift/<name>`."""
-    return f"{shared_dir(spark)}/knightshift/{name}"
+def output_dir(spark: SparkSession, name: str, source: str) -> str:
+    """Default output folder of a job over the folder `source`, the same one for every run of it."""
+    return f"{shared_dir(spark)}/knightshift/{name}/{hashlib.md5(source.rstrip('/').encode()).hexdigest()}"
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
@@ -35,12 +36,6 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/knightshift/{name}/run-{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint into the shared folder (survives lost executors)."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """`df` written once as Parquet to a new folder of the shared folder and read back.
 

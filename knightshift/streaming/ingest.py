@@ -32,6 +32,18 @@ def record_stream(
     return reader.parquet(source)
 
 
+def store_batch_id(committed: list, query_id: str, number: int) -> str:
+    """Name of a stream's batch in the store; names sort in the order of their commits.
+
+    A stream keeps its query id in the checkpoint. If that is lost, batch
+    numbers start again at 0 under a new id, so they never meet old names.
+    """
+    stream = query_id.replace("-", "")
+    own = [b for b in committed if f"-{stream}-" in b]
+    start = own[0].split("-")[0] if own else f"{len(committed):08d}"
+    return f"{start}-{stream}-{number:012d}"
+
+
 def start_ingest(
     spark: SparkSession,
     source: str,
@@ -49,8 +61,10 @@ def start_ingest(
     """
     store = GameStore(spark, root)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        store.commit(f"{batch_id:012d}", batch)
+    def handle(batch: DataFrame, number: int) -> None:
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        batch_id = store_batch_id(store.batch_ids(), query_id, number)
+        store.commit(batch_id, batch)
         if after_batch is not None:
             after_batch(store, batch_id)
 

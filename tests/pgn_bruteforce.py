@@ -196,7 +196,7 @@ def compat_landings(value: str):
         if (t, i % 2) in castles:
             out.extend(castles[(t, i % 2)])
             continue
-        if t[:1] in ("K", "Q", "R", "B", "N"):
+        if t[:1] in ("K", "Q", "R", "B", "N", "P"):
             piece = t[0]
         elif t[:1] and t[0] in "abcdefgh":
             piece, t = "P", t.split("=")[0]

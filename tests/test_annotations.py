@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from knightshift import schemas
 from knightshift.operators import annotations as N
 from knightshift.operators import games as G
 from knightshift.plans import jobs
@@ -23,6 +24,17 @@ def latest_bodies(spark, path):
     return {site: B.annotated_moves(body) for site, (_, body) in best.items()}
 
 
+def test_comment_words_are_no_moves(spark):
+    # A made-up game: a brace, parentheses and a line break inside comments, a glued NAG, a variation with its own clock.
+    moves = ("1. e4$1 { good { move [%clk 0:00:05] } e5 { (quick) [%clk\n0:01:00] } "
+             "2. Nf3 (2. d4 { [%clk 0:00:01] }) 2... Nc6 { [%clk 0:00:50] } 1-0")
+    value = f'[Event "Rated Blitz game"]\n[Site "https://example.org/abc"]\n\n{moves}\n\n'
+    records = spark.createDataFrame([(1, "f", 0, None, value)], schemas.RECORDS)
+    games = G.parse_records(records, annotated=True)
+    assert games.first()["notations"] == ["e4", "e5", "Nf3", "Nc6"]
+    assert tuple(N.clock_time_trouble(games).first()) == ("abc", 3, 5, 50, 1)
+
+
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def case(request, spark):
     path = os.path.join(data_root(), request.param)

@@ -33,6 +33,8 @@ def test_main_line_cases(spark):
         "1. e4 ; a rest-of-line comment (not a variation\n1... c5 *": ["e4", "c5"],
         "1. e4 ( ( ( 1. d4 ) ) ) e5 12...Nf6 1/2-1/2": ["e4", "e5", "Nf6"],
         "1. e4 {unterminated": ["e4"],
+        "1. e4$1 e5$14 2. Nf3! $2 1-0": ["e4", "e5", "Nf3!"],
+        "1. e4 { good { move [%clk 0:00:05] } e5 1-0": ["e4", "e5"],
     }
     assert movetext_tokens(spark, list(cases)) == list(cases.values())
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from knightshift import schemas
 from knightshift.operators import activity as A
+from knightshift.operators import games as G
 from knightshift.plans import incremental, jobs, saved_reports, stream_reports
 from knightshift.plans.game_reports import games_of, openings_top10, plies_outcomes
 from knightshift.sources.game_store import GameStore
@@ -90,12 +91,41 @@ def test_incremental_merge_is_idempotent(spark, sf001, batch_games, tmp_path):
     out = str(tmp_path / "merge")
     records = jobs.records_of(spark, sf001)
     store = GameStore(spark, out)
-    # A run stopped after the first commit, then the whole job run twice.
-    store.commit("before-20240701T000000", records.where(F.col("fetched_at") < F.lit(datetime.datetime(2024, 7, 1))))
+    # A first run over a part of the records, old and new; then all of them, twice.
+    incremental.merge_batches(store, records.where("record_id % 3 = 0"), incremental.DEFAULT_CUTOFF)
     first = incremental.incremental_archive_ingest(spark, sf001, out)
     assert rows_of(first) == batch_games
-    assert not store.commit("from-20240701T000000", records)
+    batches = store.batch_ids()
     assert rows_of(incremental.incremental_archive_ingest(spark, sf001, out)) == batch_games
+    assert store.batch_ids() == batches
+    bad = store.quarantine().select("record_id").collect()
+    expected = G.quarantine(G.parse_records(records)).select("record_id").collect()
+    assert Counter(bad) == Counter(expected)
+
+
+def test_stream_reads_a_table_of_part_files(spark, staged, batch_games, tmp_path):
+    """The table may be a folder; a second call resumes, and a lost checkpoint loses and doubles nothing."""
+    root, files = staged
+    table = tmp_path / "pgn_records.parquet"
+    table.mkdir()
+    out = str(tmp_path / "store")
+
+    def deliver(names):
+        for i in names:
+            (table / f"part-{i}.parquet").write_bytes(open(files[i], "rb").read())
+        return rows_of(stream_reports.stream_archive_ingest(spark, str(tmp_path), out, files_per_batch=1))
+
+    deliver([0, 1])
+    assert len(GameStore(spark, out).batch_ids()) == 2
+    deliver([2])
+    assert len(GameStore(spark, out).batch_ids()) == 3
+    os.rename(f"{out}/checkpoint", f"{out}/lost")
+    assert deliver([3]) == batch_games
+
+
+def test_stream_of_one_file_resumes_by_default(spark, sf001, batch_games):
+    assert rows_of(stream_reports.stream_archive_ingest(spark, sf001)) == batch_games
+    assert rows_of(stream_reports.stream_archive_ingest(spark, sf001)) == batch_games
 
 
 def test_saved_reports_round_trip(spark, sf001, tmp_path):
