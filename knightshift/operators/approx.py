@@ -1,7 +1,7 @@
 """Estimates and samples over the games table: distinct opponents, rating quantiles,
 frequent opening lines and a per-speed random sample.
 
-The estimators are Spark's mergeable aggregates (HyperLogLog++ and the
+The estimators are Spark's mergeable aggregates (HyperLogLog and the
 Greenwald-Khanna quantile summary): each map task builds a fixed-size
 summary per group and only summaries cross the shuffle, so a group holding
 a large share of all games costs no more than any other.
@@ -13,19 +13,20 @@ from pyspark.sql import functions as F
 from knightshift.functions import pgn
 from knightshift.operators import players as P
 
-# Relative standard deviation asked of the distinct-count sketch.
-DISTINCT_RSD = 0.02
+# Log of the distinct-count sketch's size: 2**13 registers err by about 1%. A player with
+# few opponents keeps a short list instead.
+DISTINCT_LOG_SIZE = 13
 # Accuracy of the quantile summary: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
 
-def distinct_opponents(games: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def distinct_opponents(games: DataFrame, log_size: int = DISTINCT_LOG_SIZE) -> DataFrame:
     """Per player name: estimated number of different opponent names."""
     return (
         P.sides(games)
         .where(F.col("player").isNotNull())
         .groupBy("player")
-        .agg(F.approx_count_distinct("opponent", rsd).alias("opponents_est"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("opponent", log_size)).alias("opponents_est"))
     )
 
 

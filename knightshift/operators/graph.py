@@ -146,6 +146,8 @@ def pagerank(games: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_ro
         ranks = updated.select("player", "has_out", "rank")
         if change < tol:
             break
+    else:
+        raise RuntimeError(f"ranks not settled after {max_rounds} rounds")
     share.unpersist()
     nodes.unpersist()
     return ranks.select("player", "rank")
@@ -241,6 +243,8 @@ def bradley_terry(games: DataFrame, tol: float = 1e-8, max_cycles: int = 300) ->
         theta = settled
         if change is None or change < tol:
             break
+    else:
+        raise RuntimeError(f"strengths not settled after {max_cycles} cycles")
     pairs.unpersist()
     return players.join(theta, "player").select(
         "player",

@@ -2,7 +2,7 @@
 
 A player's repertoire is the share of their games in each opening family
 (the opening name before any `: variation`), counted separately as White
-and as Black, over the most played families. Shares are aggregated per
+and as Black, over the most played families and all others together. Shares are aggregated per
 player before anything else, so a busy account is one row; the vectors are
 clustered with Spark's distributed k-means.
 """
@@ -16,7 +16,6 @@ from knightshift.operators import players as P
 
 FAMILIES = 40
 CLUSTERS = 8
-MIN_GAMES = 10
 SEED = 7
 
 
@@ -25,8 +24,8 @@ def opening_family(opening: F.Column) -> F.Column:
     return F.trim(F.substring_index(opening, ":", 1))
 
 
-def repertoires(games: DataFrame, families: int = FAMILIES, min_games: int = MIN_GAMES) -> DataFrame:
-    """Per player with at least `min_games` games: games and a vector of family shares by colour."""
+def repertoires(games: DataFrame, families: int = FAMILIES) -> DataFrame:
+    """Per player with a named opening: games and a vector of family shares by colour."""
     sides = P.sides(games).where(F.col("opening").isNotNull() & (F.col("opening") != "?")).select(
         "player", "color", opening_family(F.col("opening")).alias("family")
     )
@@ -36,19 +35,20 @@ def repertoires(games: DataFrame, families: int = FAMILIES, min_games: int = MIN
         for r in sides.groupBy("family").count().orderBy(F.desc("count"), "family").limit(families).collect()
     ]
     slots = [(color, fam) for color in ("white", "black") for fam in top]
+    known = F.col("family").isin(top)
+    chosen = [(F.col("color") == c) & (F.col("family") == f) for c, f in slots]
+    chosen += [(F.col("color") == c) & ~known for c in ("white", "black")]
     counts = sides.groupBy("player").agg(
         F.count("*").alias("games"),
-        *[F.count_if((F.col("color") == c) & (F.col("family") == f)).alias(f"_{i}") for i, (c, f) in enumerate(slots)],
-    ).where(F.col("games") >= min_games)
-    shares = F.array(*[F.col(f"_{i}") / F.col("games") for i in range(len(slots))])
+        *[F.count_if(slot).alias(f"_{i}") for i, slot in enumerate(chosen)],
+    )
+    shares = F.array(*[F.col(f"_{i}") / F.col("games") for i in range(len(chosen))])
     return counts.select("player", "games", array_to_vector(shares).alias("features"))
 
 
-def repertoire_clusters(
-    games: DataFrame, k: int = CLUSTERS, seed: int = SEED, families: int = FAMILIES, min_games: int = MIN_GAMES
-) -> DataFrame:
+def repertoire_clusters(games: DataFrame, k: int = CLUSTERS, seed: int = SEED, families: int = FAMILIES) -> DataFrame:
     """Per player: cluster id (k-means over repertoire vectors), games, and the player's top family."""
-    vectors = repertoires(games, families, min_games)
+    vectors = repertoires(games, families)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vectors)
     clustered = model.transform(vectors).select("player", "games", F.col("cluster").cast("int"))
     favourite = (

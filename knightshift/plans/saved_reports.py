@@ -52,17 +52,19 @@ def union_report_parts(spark: SparkSession, folder: str, out: str = None) -> Dat
     return parts.select("month", *schemas.PLIES_REPORT.fieldNames())
 
 
-def write_games_partitioned(spark: SparkSession, folder: str, out: str = None) -> DataFrame:
+def write_games_partitioned(spark: SparkSession, folder: str, out: str = None, files_per_month: int = 8) -> DataFrame:
     """Distinct games written as Parquet partitioned by month of play; the written rows read back.
 
     The write replaces the whole folder (static overwrite), so a rerun
     leaves exactly one copy of every game. Readers that filter on month
-    read only that month's folder.
+    read only that month's folder. A month's games are gathered in at most
+    `files_per_month` tasks, so it gets that many files and not one per task.
     """
     out = out or storage.output_dir(spark, "write_games_partitioned", folder)
     games = games_of(spark, folder).withColumn("month", month_of_play(F.col("utc_date")))
     (
-        games.write.mode("overwrite")
+        games.repartition("month", F.pmod(F.xxhash64("site"), F.lit(files_per_month)))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy("month")
         .parquet(out)

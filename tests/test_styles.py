@@ -12,20 +12,20 @@ from tests.conftest import data_root
 
 def test_repertoire_shares_are_exact(spark):
     df = games_of(spark, os.path.join(data_root(), "sf0.01"))
-    vectors = {r["player"]: r for r in Y.repertoires(df, families=5, min_games=3).collect()}
+    vectors = {r["player"]: r for r in Y.repertoires(df, families=5).collect()}
     games = Counter()
     for g in df.collect():
         if g["opening"] is not None and g["opening"] != "?":
             games[g["white"]] += 1
             games[g["black"]] += 1
-    assert set(vectors) == {p for p, n in games.items() if n >= 3}
+    assert set(vectors) == {p for p in games}
     for p, r in vectors.items():
         assert r["games"] == games[p]
-        assert 0 <= sum(r["features"].toArray()) <= 1 + 1e-9
+        assert abs(sum(r["features"].toArray()) - 1) < 1e-9
 
 
 def test_planted_styles_split(spark):
-    # Made-up games: players a* always open with the Alpha Gambit as White, b* with the Beta Defense.
+    # Made-up games of four styles: a* open with the Alpha Gambit as White, b* with the Beta Defense; x* and y* face them.
     rows = []
     for i in range(12):
         for j in range(3):
@@ -34,6 +34,6 @@ def test_planted_styles_split(spark):
     df = spark.createDataFrame(rows, "site string, white string, black string, opening string, result string")
     for c in ("event", "utc_date", "utc_time", "white_elo", "black_elo", "white_title", "black_title"):
         df = df.withColumn(c, F.lit(None).cast("bigint" if "elo" in c else "string"))
-    got = {r["player"]: r["cluster"] for r in Y.repertoire_clusters(df, k=2, min_games=5).collect()}
+    got = {r["player"]: r["cluster"] for r in Y.repertoire_clusters(df, k=4).collect()}
     assert len({got[f"a{i}"] for i in range(4)}) == 1 and len({got[f"b{i}"] for i in range(4)}) == 1
     assert got["a0"] != got["b0"]
