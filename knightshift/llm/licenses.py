@@ -11,6 +11,8 @@ that the merged span covers decides.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from knightshift import storage
+
 #: Runs of letters, digits and everything beyond ASCII.
 WORDS = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 RUN = 3
@@ -80,6 +82,8 @@ def scanned(docs: DataFrame, phrases: dict[str, str] | None = None, notices: dic
     diagonals = hits.groupBy(
         "doc_id", "n_words", "label", "template", "exact", "all_runs", (F.col("place") - F.col("at")).alias("diagonal")
     ).agg(F.count("at").alias("votes"), F.min("at").alias("low"), F.max("at").alias("high"))
+    # A few rows per document, read twice below; the texts are scanned once.
+    diagonals = storage.materialize(diagonals, "licenses")
     whole = F.col("exact") & (F.col("votes") == F.col("all_runs"))
     line = Window.partitionBy("doc_id", "template").orderBy("diagonal")
     near = diagonals.where(~F.col("exact")).withColumn(
