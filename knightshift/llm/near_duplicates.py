@@ -27,7 +27,7 @@ from knightshift.operators.graph import connected_components
 BANDS, BAND_SLOTS = 32, 4
 BINS = BANDS * BAND_SLOTS
 #: Stars per bucket after the first round.
-HUBS = 8
+HUBS = 2
 #: Bins that an empty bin looks at, in order, until one is filled.
 DETOURS = np.random.default_rng(5).integers(0, BINS, (BINS, 64 * BINS), dtype=np.int16)
 
