@@ -65,8 +65,8 @@ def classify_by_moves(games: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     longest = entries.agg(F.max("plies")).first()[0] or 0
     entries = bounded_broadcast(entries)
-    moves = plain_moves(F.col("notations"))
-    upto = F.sequence(F.lit(1), F.least(F.size(moves), F.lit(longest)))
+    moves = plain_moves(F.slice("notations", 1, longest))
+    upto = F.sequence(F.lit(1), F.size(moves))
     prefixes = games.select(
         "site",
         F.explode_outer(
