@@ -3,20 +3,23 @@
 Every document gets one MinHash slot per bin of a single hash of its shingles
 (one-permutation hashing); an empty bin copies a filled one, chosen by a hash
 of its own (optimal densification). Documents that agree on a band of slots
-share a bucket. A bucket proposes a star: its members paired with one hub, so
-pairs grow with the members and not with their square. Pairs are confirmed on
-the full shingle sets. Buckets that still hold several groups then propose
-stars around a few other hubs, until a round confirms nothing new.
+share a bucket. A bucket proposes a star: its members paired with one hub, the
+one that shares most with others, so pairs grow with the members and not with
+their square. Set sizes and a few
+bits of every slot rule out pairs that are far from similar; the others are
+confirmed on the full shingle sets. Buckets that still hold several groups then
+propose stars around a few other hubs, until a round confirms nothing new.
 
 Documents with equal shingle sets are one class and take part as one.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from knightshift import storage
@@ -28,6 +31,8 @@ BANDS, BAND_SLOTS = 32, 4
 BINS = BANDS * BAND_SLOTS
 #: Stars per bucket after the first round.
 HUBS = 2
+#: A sketch has two bits of every slot. Sets smaller than this fill too few bins for a sketch to tell much.
+SKETCH_WORDS, SKETCHED = BINS * 2 // 64, 32
 #: Bins that an empty bin looks at, in order, until one is filled.
 DETOURS = np.random.default_rng(5).integers(0, BINS, (BINS, 64 * BINS), dtype=np.int16)
 
@@ -53,24 +58,47 @@ def slots(hashes: np.ndarray) -> np.ndarray:
     return smallest[source]
 
 
-def bands(hashes: np.ndarray) -> list[int]:
-    """One 64-bit bucket key per band."""
-    rows = slots(hashes).reshape(BANDS, BAND_SLOTS)
+def bands(found: np.ndarray) -> list[int]:
+    """One 64-bit bucket key per band of the slots `found`."""
+    rows = found.reshape(BANDS, BAND_SLOTS)
     return [xxhash.xxh3_64_intdigest(row.tobytes(), seed=i) - 2**63 for i, row in enumerate(rows)]
 
 
+def sketch(found: np.ndarray) -> list[int]:
+    """The two lowest bits of every slot, as 64-bit words."""
+    bits = (found[:, None] >> np.arange(2, dtype=np.uint64)) & np.uint64(1)
+    return np.packbits(bits.astype(np.uint8)).view(np.int64).tolist()
+
+
+def may_be_similar(percent: int) -> Column:
+    """Whether a member and its hub can reach `percent`: exact for the sizes, within five deviations for the sketches.
+
+    A slot differs with a chance of 1 - similarity, and then each of its two
+    bits differs with a chance of a half.
+    """
+    n, hub_n = F.col("n_shingles"), F.col("hub_n")
+    unlike = 1 - percent / 100
+    limit = BINS * unlike + 5 * math.sqrt(BINS * (1.5 * unlike - unlike**2))
+    differing = sum((F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("hub_sketch")[i])) for i in range(SKETCH_WORDS)), F.lit(0))
+    return (F.least(n, hub_n) * 100 >= F.greatest(n, hub_n) * percent) & (
+        (F.least(n, hub_n) < SKETCHED) | (differing <= limit))
+
+
 def signatures(docs: DataFrame, size: int) -> DataFrame:
-    """Per document: doc_id, n_shingles, set_hash (null without words) and bands."""
+    """Per document: doc_id, n_shingles, set_hash (null without words), bands and sketch."""
     def rows(batch: dict) -> Iterator[tuple]:
         for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
             found = shingles(text, size)
-            yield (doc_id, len(found), xxhash.xxh3_128_digest(found.tobytes()), bands(found)) if len(found) else (
-                doc_id, 0, None, [])
+            if len(found):
+                signature = slots(found)
+                yield doc_id, len(found), xxhash.xxh3_128_digest(found.tobytes()), bands(signature), sketch(signature)
+            else:
+                yield doc_id, 0, None, [], []
 
     schema = pa.schema({"doc_id": pa.int64(), "n_shingles": pa.int64(), "set_hash": pa.binary(),
-                        "bands": pa.list_(pa.int64())})
+                        "bands": pa.list_(pa.int64()), "sketch": pa.list_(pa.int64())})
     return per_row(docs.select(F.col("doc_id").cast("long"), "text"), rows, schema,
-                   "doc_id long, n_shingles long, set_hash binary, bands array<long>")
+                   "doc_id long, n_shingles long, set_hash binary, bands array<long>, sketch array<long>")
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -111,10 +139,13 @@ def groups(docs: DataFrame, size: int = 5, percent: int = 75, max_rounds: int =
     classes = storage.materialize(classes, "near_duplicates")
     members = (
         signed.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id")
-        .select("doc_id", F.explode("bands").alias("bucket"))
+        .select("doc_id", "n_shingles", "sketch", F.explode("bands").alias("bucket"))
     )
-    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = storage.materialize(members.join(shared, "bucket"), "near_duplicates")
+    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    # Texts with the fewest changes of their own share the fullest buckets.
+    central = F.sum("n").over(Window.partitionBy("doc_id"))
+    members = storage.materialize(
+        members.join(shared, "bucket").withColumn("central", central).drop("n"), "near_duplicates")
     texts = storage.materialize(
         docs.select(F.col("doc_id").cast("long"), "text").join(members.select("doc_id").distinct(), "doc_id", "semi"),
         "near_duplicates")
@@ -123,15 +154,17 @@ def groups(docs: DataFrame, size: int = 5, percent: int = 75, max_rounds: int =
     for turn in range(max_rounds):
         labelled = members.withColumn("label", F.col("doc_id")) if labels is None else (
             members.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-            .select("doc_id", "bucket", F.coalesce("component", "doc_id").alias("label")))
+            .withColumn("label", F.coalesce("component", "doc_id")))
         if turn:  # most buckets hold one group by now
             mixed = labelled.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"))
             labelled = labelled.join(mixed.where("low < high").select("bucket"), "bucket")
-        order = Window.partitionBy("bucket").orderBy(F.xxhash64("doc_id", F.lit(turn)))
+        draw = F.pmod(F.xxhash64("doc_id", F.lit(turn)), F.lit(1000)) if turn else F.lit(1)
+        order = Window.partitionBy("bucket").orderBy((F.col("central") * draw).desc(), "doc_id")
         hubs = labelled.withColumn("place", F.row_number().over(order)).where(F.col("place") <= (HUBS if turn else 1))
-        hubs = hubs.select("bucket", F.col("doc_id").alias("hub"), F.col("label").alias("hub_label"))
+        hubs = hubs.select("bucket", F.col("doc_id").alias("hub"), F.col("label").alias("hub_label"),
+                           F.col("n_shingles").alias("hub_n"), F.col("sketch").alias("hub_sketch"))
         pairs = (
-            labelled.join(hubs, "bucket").where(F.col("label") != F.col("hub_label"))
+            labelled.join(hubs, "bucket").where((F.col("label") != F.col("hub_label")) & may_be_similar(percent))
             .select(F.greatest("hub", "doc_id").alias("src"), F.least("hub", "doc_id").alias("dst")).distinct()
         )
         new = storage.materialize(confirmed(pairs, texts, size, percent), "near_duplicates")
