@@ -15,9 +15,9 @@ ALLOW, BLOCK = "allow", "block"
 
 #: Words of site names that mark gambling, adult, scam and advertising sites.
 UNWANTED = """casino poker roulette slots jackpot betting bets bingo lottery adult porn xxx sex escort nude webcam
-viagra cialis pills pharmacy cheap drugs steroids replica payday loans cash getrich forex doubler warez crack keygen
+viagra cialis pills pharmacy drugs steroids replica payday loans cash getrich forex doubler warez crack keygen
 torrent serials spam seolinks linkfarm backlinks ads adserver banner tracker popup bonus jackpots
-clickbait phishing free prize winner malware""".split()
+clickbait phishing prize winner malware""".split()
 #: Words of ordinary site names.
 WANTED = """news daily times herald journal magazine library museum school college university science physics
 history archive garden kitchen recipes travel weather sports football chess music theatre film books reader writer
