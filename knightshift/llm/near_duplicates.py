@@ -7,8 +7,12 @@ share a bucket. A bucket proposes a star: its members paired with one hub, the
 one that shares most with others, so pairs grow with the members and not with
 their square. Set sizes and a few
 bits of every slot rule out pairs that are far from similar; the others are
-confirmed on the full shingle sets. Buckets that still hold several groups then
-propose stars around a few other hubs, until a round confirms nothing new.
+confirmed on the full shingle sets. A second round takes a few other hubs.
+
+Stars join the large groups cheaply, but two similar texts may share their
+buckets only with unlike ones. So the documents of buckets that still hold
+several groups are compared by a prefix filter, which misses no pair: with every
+set ordered from its rarest shingle on, similar sets have one in common early.
 
 Documents with equal shingle sets are one class and take part as one.
 """
@@ -29,13 +33,16 @@ from knightshift.operators.graph import connected_components
 #: With 32 bands of 4 slots a pair of similarity 0.75 misses every bucket about 5 times in a million.
 BANDS, BAND_SLOTS = 32, 4
 BINS = BANDS * BAND_SLOTS
-#: Stars per bucket after the first round.
-HUBS = 2
+#: Stars per bucket in each round.
+HUBS = (1, 2)
 #: A sketch has two bits of every slot. Sets smaller than this fill too few bins for a sketch to tell much.
 SKETCH_WORDS, SKETCHED = BINS * 2 // 64, 32
 #: Bins that an empty bin looks at, in order, until one is filled.
 DETOURS = np.random.default_rng(5).integers(0, BINS, (BINS, 64 * BINS), dtype=np.int16)
 
+#: Counters for how common shingles are; those that share one count together, which only makes the order less sharp.
+COUNTERS = 2**22
+
 
 def slots(hashes: np.ndarray) -> np.ndarray:
     """Smallest hash per bin, empty bins filled from others; `hashes` are sorted and not empty."""
@@ -124,15 +131,80 @@ def confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
     return per_row(full, rows, pa.schema({"src": pa.int64(), "dst": pa.int64()}), "src long, dst long")
 
 
-def groups(docs: DataFrame, size: int = 5, percent: int = 75, max_rounds: int = 20) -> DataFrame:
+def commonness(texts: DataFrame, size: int) -> np.ndarray:
+    """Per counter, how often its shingles occur in `texts`."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(COUNTERS, dtype=np.int64)
+        for batch in batches:
+            for text in batch.column("text"):
+                np.add.at(found, counter(shingles(text.as_py(), size)), 1)
+        at = np.flatnonzero(found)
+        yield pa.record_batch({"at": at, "n": found[at]})
+
+    table = texts.select("text").mapInArrow(run, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
+    total = np.zeros(COUNTERS, dtype=np.uint32)
+    total[table["at"].to_numpy()] = table["n"].to_numpy()
+    return total
+
+
+def counter(hashes: np.ndarray) -> np.ndarray:
+    return (hashes & np.uint64(COUNTERS - 1)).astype(np.int64)
+
+
+def rare_shingles(texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Per text (doc_id, label, text) and early shingle: doc_id, label, n, shingle and its place `at` from the rarest on.
+
+    Early are those that can be the first one in common with a set of
+    similarity `percent`; shingles of a single text are left out.
+    """
+    common = commonness(texts, size)
+
+    def rows(batch: dict) -> Iterator[tuple]:
+        for doc_id, label, text in zip(batch["doc_id"], batch["label"], batch["text"], strict=True):
+            found = shingles(text, size)
+            often = common[counter(found)]
+            early = np.lexsort((found, often))[:len(found) * (100 - percent) // 100 + 1]
+            at = np.flatnonzero(often[early] > 1)
+            yield doc_id, label, len(found), found[early[at]].view(np.int64).tolist(), at.tolist()
+
+    schema = pa.schema({"doc_id": pa.int64(), "label": pa.int64(), "n": pa.int64(),
+                        "shingle": pa.list_(pa.int64()), "at": pa.list_(pa.int64())})
+    listed = per_row(texts.select("doc_id", "label", "text"), rows, schema,
+                     "doc_id long, label long, n long, shingle array<long>, at array<long>")
+    return listed.select("doc_id", "label", "n", F.inline(F.arrays_zip("shingle", "at")))
+
+
+def remaining(rare: DataFrame, percent: int) -> DataFrame:
+    """All pairs (src, dst) of differently labelled texts that can reach `percent`, from their `rare_shingles`."""
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select("shingle", *[F.col(c).alias(f"{name}_{c}") for c in ("label", "doc_id", "n", "at")])
+
+    # The smaller set of a pair has the first common shingle even earlier, so what most texts share seldom counts.
+    small = side(rare.where((F.col("n") - F.col("at")) * (100 + percent) >= F.col("n") * 2 * percent), "small")
+    large = side(rare, "large")
+    # Labels meet before their texts do: a large group is never paired with itself.
+    meeting = (
+        small.select("shingle", "small_label").distinct().join(large.select("shingle", "large_label").distinct(), "shingle")
+        .where(F.col("small_label") != F.col("large_label"))
+    )
+    n, m = F.col("small_n"), F.col("large_n")
+    left = F.least(n - F.col("small_at"), m - F.col("large_at"))
+    return (
+        meeting.join(small, ["shingle", "small_label"]).join(large, ["shingle", "large_label"])
+        .where((n <= m) & (n * 100 >= m * percent) & (left * (100 + percent) >= (n + m) * percent))
+        .select(F.greatest("small_doc_id", "large_doc_id").alias("src"), F.least("small_doc_id", "large_doc_id").alias("dst"))
+        .distinct()
+    )
+
+
+def groups(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
     """Per document (doc_id, text): doc_id, n_shingles, component_id and kept.
 
     Documents are linked if 100 * |shared shingles| >= `percent` * |all
     shingles|. component_id is the smallest doc_id reachable over links, and
     `kept` marks that document. A null, empty or blank text has no shingles
     and is linked with nothing; one shorter than `size` words is one shingle.
-    Other columns are ignored; doc_id must be unique and not null. Raises
-    RuntimeError if new links still appear after `max_rounds`.
+    Other columns are ignored; doc_id must be unique and not null.
     """
     signed = storage.materialize(signatures(docs, size), "near_duplicates")
     classes = signed.where(F.col("set_hash").isNotNull()).groupBy("set_hash").agg(F.min("doc_id").alias("first_id"))
@@ -150,31 +222,41 @@ def groups(docs: DataFrame, size: int = 5, percent: int = 75, max_rounds: int =
         docs.select(F.col("doc_id").cast("long"), "text").join(members.select("doc_id").distinct(), "doc_id", "semi"),
         "near_duplicates")
 
+    def labelled(labels: DataFrame | None) -> DataFrame:
+        """The members of buckets that hold several groups."""
+        if labels is None:
+            return members.withColumn("label", F.col("doc_id"))
+        named = members.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
+            "label", F.coalesce("component", "doc_id"))
+        mixed = named.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+        return named.join(mixed.where("low < high").select("bucket"), "bucket")
+
+    def joined(pairs: DataFrame, labels: DataFrame | None) -> DataFrame | None:
+        """The labels after the links among `pairs`."""
+        new = storage.materialize(confirmed(pairs, texts, size, percent), "near_duplicates")
+        if new.isEmpty():
+            return labels
+        known = new if labels is None else new.unionByName(
+            labels.select(F.col("node").alias("src"), F.col("component").alias("dst")))
+        return connected_components(known, "near_duplicates")
+
     labels = None
-    for turn in range(max_rounds):
-        labelled = members.withColumn("label", F.col("doc_id")) if labels is None else (
-            members.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-            .withColumn("label", F.coalesce("component", "doc_id")))
-        if turn:  # most buckets hold one group by now
-            mixed = labelled.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-            labelled = labelled.join(mixed.where("low < high").select("bucket"), "bucket")
+    for turn, stars in enumerate(HUBS):
+        mixed = labelled(labels)
         draw = F.pmod(F.xxhash64("doc_id", F.lit(turn)), F.lit(1000)) if turn else F.lit(1)
         order = Window.partitionBy("bucket").orderBy((F.col("central") * draw).desc(), "doc_id")
-        hubs = labelled.withColumn("place", F.row_number().over(order)).where(F.col("place") <= (HUBS if turn else 1))
+        hubs = mixed.withColumn("place", F.row_number().over(order)).where(F.col("place") <= stars)
         hubs = hubs.select("bucket", F.col("doc_id").alias("hub"), F.col("label").alias("hub_label"),
                            F.col("n_shingles").alias("hub_n"), F.col("sketch").alias("hub_sketch"))
         pairs = (
-            labelled.join(hubs, "bucket").where((F.col("label") != F.col("hub_label")) & may_be_similar(percent))
+            mixed.join(hubs, "bucket").where((F.col("label") != F.col("hub_label")) & may_be_similar(percent))
             .select(F.greatest("hub", "doc_id").alias("src"), F.least("hub", "doc_id").alias("dst")).distinct()
         )
-        new = storage.materialize(confirmed(pairs, texts, size, percent), "near_duplicates")
-        if new.isEmpty():
-            break
-        known = new if labels is None else new.unionByName(
-            labels.select(F.col("node").alias("src"), F.col("component").alias("dst")))
-        labels = connected_components(known, "near_duplicates")
-    else:
-        raise RuntimeError(f"new links still appear after {max_rounds} rounds")
+        labels = joined(pairs, labels)
+    unsettled = storage.materialize(
+        texts.join(labelled(labels).select("doc_id", "label").distinct(), "doc_id"), "near_duplicates")
+    rare = storage.materialize(rare_shingles(unsettled, size, percent), "near_duplicates")
+    labels = joined(remaining(rare, percent), labels)
 
     first = classes if labels is None else classes.join(
         labels.withColumnRenamed("node", "first_id"), "first_id", "left"

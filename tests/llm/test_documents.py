@@ -44,6 +44,14 @@ def test_near_duplicates_equal_brute_force(spark, clashing):
     assert all(r["kept"] == (i == r["component_id"]) for i, r in got.items())
 
 
+def test_near_duplicates_among_pages_of_one_template(spark):
+    # Made-up pages: most words are the template's, two pages each share 50 more, which makes those two similar enough.
+    template = " ".join(f"t{i}" for i in range(550))
+    rows = [(i, " ".join([template, *[f"s{i // 2}x{j}" for j in range(50)], *[f"o{i}x{j}" for j in range(96)]])) for i in range(400)]
+    got = by_id(near_duplicates.groups(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert {i: r["component_id"] for i, r in got.items()} == {i: i - i % 2 for i in range(400)}
+
+
 def test_shards_keep_groups_and_balance(spark, clashing):
     copies = spark.range(200, 500).select(F.col("id").alias("doc_id"), F.lit("a copied text " * 40).alias("text"))
     small = spark.range(1000, 3000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), (F.col("id") * 37 % 900).cast("int")).alias("text"))
