@@ -182,11 +182,18 @@ def remaining(rare: DataFrame, percent: int) -> DataFrame:
     # The smaller set of a pair has the first common shingle even earlier, so what most texts share seldom counts.
     small = side(rare.where((F.col("n") - F.col("at")) * (100 + percent) >= F.col("n") * 2 * percent), "small")
     large = side(rare, "large")
-    # Labels meet before their texts do: a large group is never paired with itself.
-    meeting = (
-        small.select("shingle", "small_label").distinct().join(large.select("shingle", "large_label").distinct(), "shingle")
-        .where(F.col("small_label") != F.col("large_label"))
-    )
+    # Labels meet before their texts do: a large group is never paired with itself, and only if some of their texts can match.
+    def bounds(rows: DataFrame, name: str) -> DataFrame:
+        n = F.col(f"{name}_n")
+        return rows.groupBy("shingle", f"{name}_label").agg(
+            F.min(n).alias(f"{name}_least"), F.max(n).alias(f"{name}_most"), F.max(n - F.col(f"{name}_at")).alias(f"{name}_left"))
+
+    both = (F.col("small_least") + F.col("large_least")) * percent
+    meeting = bounds(small, "small").join(bounds(large, "large"), "shingle").where(
+        (F.col("small_label") != F.col("large_label"))
+        & (F.col("small_least") <= F.col("large_most")) & (F.col("small_most") * 100 >= F.col("large_least") * percent)
+        & (F.least("small_left", "large_left") * (100 + percent) >= both)
+    ).select("shingle", "small_label", "large_label")
     n, m = F.col("small_n"), F.col("large_n")
     left = F.least(n - F.col("small_at"), m - F.col("large_at"))
     return (
