@@ -3,7 +3,8 @@
 Iterative proportional fitting works on one row per combination of source,
 language and topic. It scales the rows' tokens to each dimension's targets in
 turn until all of them hold. A combination's scaling is the relative
-probability of its documents; the largest becomes 1.
+probability of its documents. The largest becomes 1, unless that would keep too
+little of the corpus: then the others rise further, each up to 1.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -35,7 +36,7 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 
 def probabilities(docs: DataFrame, power: float = 0.7, tolerance: float = 1e-6, sweeps: int = 8,
-                  max_turns: int = 12) -> DataFrame:
+                  max_turns: int = 12, keep: float = 0.5) -> DataFrame:
     """Per combination of source, lang and topic: its probability.
 
     Every value's target is its share of tokens to the given `power`, which
@@ -44,7 +45,13 @@ def probabilities(docs: DataFrame, power: float = 0.7, tolerance: float = 1e-6,
     Targets that contradict each other (a topic known in one language only)
     can't all be met; then the weights after `max_turns` times `sweeps`
     sweeps are used.
+
+    At least the share `keep` of all tokens is kept. Where exact targets would
+    keep less, scarce combinations are kept whole and fall short of their
+    targets, and the others fill up in proportion.
     """
+    if not 0 <= keep <= 1:
+        raise ValueError(f"keep must be a share from 0 to 1: {keep}")
     cells = keyed(docs).groupBy(*DIMENSIONS).agg(F.greatest(F.sum("tokens"), F.lit(1.0)).alias("tokens"))
     cells = storage.materialize(cells, "mixing")
     for dim in DIMENSIONS:
@@ -66,8 +73,25 @@ def probabilities(docs: DataFrame, power: float = 0.7, tolerance: float = 1e-6,
         if (off or 0.0) <= tolerance:
             break
     scaling = F.col("weight") / F.col("tokens")
-    most = cells.agg(F.max(scaling)).first()[0] or 1.0
-    return cells.select(*DIMENSIONS, (scaling / most).alias("probability"))
+    return cells.select(*DIMENSIONS, F.least(scaling * factor(cells, keep), F.lit(1.0)).alias("probability"))
+
+
+def factor(cells: DataFrame, keep: float) -> float:
+    """What turns scalings into probabilities, cut off at 1, that keep the share `keep` of all tokens or more."""
+    scaling = F.col("weight") / F.col("tokens")
+    most, weight, tokens = cells.agg(F.max(scaling), F.sum("weight"), F.sum("tokens")).first()
+    if not most:
+        return 1.0
+    if weight / most >= keep * tokens:
+        return 1 / most
+    found, whole = keep * tokens / weight, 0
+    while True:  # every turn keeps more combinations whole
+        over = scaling * found >= 1
+        count, full, rest = cells.agg(
+            F.count_if(over), F.sum(F.when(over, F.col("tokens"))), F.sum(F.when(~over, F.col("weight")))).first()
+        if count <= whole or not rest:
+            return found
+        found, whole = max(found, (keep * tokens - full) / rest), count
 
 
 def weighted(docs: DataFrame, seed: int = 13, **fitting) -> DataFrame:

@@ -109,6 +109,13 @@ def test_mixing_reaches_its_targets(clashing):
             assert got[k] / sum(got.values()) == pytest.approx(goal[k] / sum(goal.values()), abs=1e-4)
 
 
+def test_a_tiny_source_leaves_the_rest_of_the_mix(clashing):
+    docs = clashing.where("doc_id < 61").withColumn("source", F.when(F.col("doc_id") == 60, "tiny").otherwise("hot"))
+    rows = mixing.weighted(docs).collect()
+    assert all(0 < r["probability"] <= 1 for r in rows)
+    assert sum(r["tokens"] * r["probability"] for r in rows) >= 0.499 * sum(r["tokens"] for r in rows)
+
+
 def test_mixing_takes_odd_rows(clashing):
     assert mixing.weighted(clashing).count() == 66
     assert mixing.weighted(clashing.where("false")).count() == 0
