@@ -89,10 +89,12 @@ def scanned(docs: DataFrame, phrases: dict[str, str] | None = None, notices: dic
     near = diagonals.where(~F.col("exact")).withColumn(
         "opens", (F.col("diagonal") - F.lag("diagonal", 1, -10**9).over(line) > DRIFT).cast("int"))
     spans = near.withColumn("span", F.sum("opens").over(line)).groupBy("doc_id", "label", "template", "all_runs", "span").agg(
-        F.sum("votes").alias("votes"),
+        F.sum("votes").alias("votes"), F.max("votes").alias("most"),
         (F.max(F.col("diagonal") + F.col("high")) - F.min(F.col("diagonal") + F.col("low")) + 1).alias("length"))
     # Repeats of a part can't pass for the whole: the votes must fit in one copy's length.
-    covered = F.when(F.col("length") <= F.col("all_runs") * STRETCH + DRIFT, F.least(F.col("votes") / F.col("all_runs"), F.lit(1.0)))
+    # One diagonal is always a single copy, also where copies follow each other so closely that their diagonals merge.
+    together = F.when(F.col("length") <= F.col("all_runs") * STRETCH + DRIFT, F.least(F.col("votes") / F.col("all_runs"), F.lit(1.0)))
+    covered = F.greatest(together, F.col("most") / F.col("all_runs"))
     merged = spans.groupBy("doc_id").agg(
         F.collect_set(F.when(covered >= coverage, F.col("label"))).alias("more"), F.max(covered).alias("share"))
 

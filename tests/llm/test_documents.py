@@ -139,6 +139,13 @@ def test_license_phrases_equal_brute_force(spark, clashing):
     assert got[0]["labels"] == "" and got[0]["score"] == 0 and got[100]["score"] == 1
 
 
+def test_notices_in_direct_succession_keep_their_label(spark):
+    texts = ["All rights reserved. " * n for n in (1, 2, 3, 9)] + ["Creative Commons Attribution\n" * 5]
+    got = by_id(licenses.scanned(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [got[i]["labels"] for i in range(5)] == ["all-rights-reserved"] * 4 + ["cc-by"]
+    assert all(r["score"] == 1 for r in got.values())
+
+
 def test_packed_pieces_cover_all_tokens(clashing):
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
