@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from knightshift.llm import (
+    contamination,
+    filter_audit,
     language,
     licenses,
     mixing,
@@ -11,6 +13,7 @@ from knightshift.llm import (
     neighbours,
     packing,
     quality,
+    resampling,
     sharding,
     top_scores,
     url_filter,
@@ -91,3 +94,23 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as token sequences of at most 2048 ids."""
     return packing.packed(table(spark, folder, "documents"))
+
+
+def filter_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each language, in every order of the filters."""
+    return filter_audit.audited(spark, f"{folder}/documents.parquet", table(spark, folder, "labels"))
+
+
+def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats ten words or more of an evaluation text."""
+    found = contamination.overlaps(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span["stop"] - span["start"])
+    ids = F.array_join(F.array_sort(F.col("items").cast("array<string>")), ",")
+    return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(ids, 256).alias("items_sha256"), (hit > 0).alias("contaminated"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words look like the evaluation texts."""
+    return resampling.resampled(table(spark, folder, "documents"), table(spark, folder, "benchmark")).select(
+        "doc_id", "n_features", "weight", "score", "rank")

@@ -11,6 +11,14 @@ from pyspark.sql import functions as F
 #: Odd 64-bit factors, one for each word of a shingle.
 FACTORS = np.random.default_rng(11).integers(0, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
+#: Bytes that part alphanumeric words become spaces, A-Z become a-z; letters outside ASCII stay.
+ALPHANUMERIC = bytes(ord(chr(c).lower()) if chr(c).isalnum() else 32 for c in range(128)) + bytes(range(128, 256))
+
+
+def alphanumeric_words(text: str | None) -> list[bytes]:
+    """Runs of ASCII letters, digits and characters outside ASCII, with A-Z lower-cased."""
+    return (text or "").encode(errors="surrogatepass").translate(ALPHANUMERIC).split()
+
 
 def shingles(text: str | None, size: int = 5) -> np.ndarray:
     """Sorted distinct 64-bit hashes of a text's `size`-word shingles.
