@@ -91,16 +91,20 @@ def player_sessions(games: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) ->
     ).select("player", "session_start", "last_start", "games")
 
 
-def monthly_leaderboard(games: DataFrame, k: int = 10) -> DataFrame:
-    """Per month of play, the k players with most wins; ties by player name (code points)."""
+def monthly_wins(games: DataFrame) -> DataFrame:
+    """Wins per month of play and player."""
     r = F.col("result")
     winner = F.when(r == "1-0", F.col("white")).when(r == "0-1", F.col("black"))
-    wins = (
+    return (
         games.select(F.substring("utc_date", 1, 7).alias("month"), winner.alias("player"))
         .where(F.col("player").isNotNull())
         .groupBy("month", "player")
         .agg(F.count("*").alias("wins"))
     )
+
+
+def leaders(wins: DataFrame, k: int = 10) -> DataFrame:
+    """Per month, the k players with most `monthly_wins`; ties by player name (code points)."""
     order = Window.partitionBy("month").orderBy(F.desc("wins"), F.col("player").cast("binary"))
     return (
         wins.withColumn("rank", F.row_number().over(order))
@@ -109,6 +113,11 @@ def monthly_leaderboard(games: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def monthly_leaderboard(games: DataFrame, k: int = 10) -> DataFrame:
+    """Per month of play, the k players with most wins; ties by player name (code points)."""
+    return leaders(monthly_wins(games), k)
+
+
 def ingest_audit(parsed: DataFrame) -> DataFrame:
     """Per archive: delivered rows, distinct records, invalid records, and repeated games.
 

@@ -7,6 +7,8 @@ summary per group and only summaries cross the shuffle, so a group holding
 a large share of all games costs no more than any other.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from knightshift.operators import players as P
 DISTINCT_LOG_SIZE = 13
 # Accuracy of the quantile summary: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
+# Lines that the summary of frequent ones can hold.
+TRACKED = 2**17
 
 
 def distinct_opponents(games: DataFrame, log_size: int = DISTINCT_LOG_SIZE) -> DataFrame:
@@ -43,17 +47,19 @@ def rating_quantiles_by_opening(games: DataFrame, accuracy: int = QUANTILE_ACCUR
 
 
 def frequent_sequences(games: DataFrame, plies: int = 8, support: float = 0.001) -> DataFrame:
-    """Opening lines of `plies` moves (marks removed) played in at least `support` of the games that long.
+    """Opening lines of `plies` moves (marks removed) played in about `support` of the games that long, with estimated counts.
 
-    Counts are exact: each map task pre-aggregates its lines, so the shuffle
-    carries one row per distinct line and task, and the hash aggregate
-    spills rather than growing without bound. The total is one number.
+    One pass with a summary of TRACKED lines at most: whenever it is full,
+    all counts are lowered until half of them are gone, which errs by at most
+    3.5 / TRACKED of the games. Every line with `support` is in the result, and
+    none with less than half of it.
     """
     moves = F.transform(F.slice("notations", 1, plies), pgn.strip_marks)
     lines = games.where(F.size("notations") >= plies).select(F.array_join(moves, " ").alias("sequence"))
-    counts = lines.groupBy("sequence").agg(F.count("*").alias("games_est"))
-    total = lines.count()
-    return counts.where(F.col("games_est") >= F.lit(support * total))
+    found = lines.agg(
+        F.expr(f"approx_top_k(sequence, {math.ceil(2 / support)}, {TRACKED})").alias("top"), F.count("*").alias("total"))
+    return found.select("total", F.inline("top")).where(F.col("count") >= F.col("total") * (0.75 * support)).select(
+        F.col("item").alias("sequence"), F.col("count").alias("games_est"))
 
 
 def unit_hash(key: F.Column, seed: int) -> F.Column:

@@ -90,14 +90,14 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(["record_id"])
 
 
-def latest_per_site(parsed: DataFrame) -> DataFrame:
-    """Among valid parsed records, one per site: latest fetched_at, then largest record_id.
+def latest_per_site(parsed: DataFrame, by=("fetched_at", "record_id")) -> DataFrame:
+    """Among valid parsed records, one per site: the last one in the order of the columns `by`.
 
     Copies of one record (same record_id) tie completely and are identical, so
     no separate copy removal is needed. The window's rank filter lets Spark
     cut each map partition to its local winners before the shuffle.
     """
-    order = Window.partitionBy("site").orderBy(F.desc("fetched_at"), F.desc("record_id"))
+    order = Window.partitionBy("site").orderBy(*[F.desc(c) for c in by])
     return (
         parsed.where("valid")
         .withColumn("_rank", F.row_number().over(order))

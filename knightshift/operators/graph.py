@@ -1,6 +1,6 @@
-"""Player graphs: communities of players linked by games, PageRank over losses, strengths.
+"""Player graphs: communities of players linked by games, PageRank over losses, chains of wins, strengths.
 
-All three are iterative: each round is a join of the edge table with the
+All are iterative: each round is a join of the edge table with the
 current per-player values and an aggregate per player. Every round's values
 are written to the session's shared folder and read back (`storage.Rounds`),
 which cuts the plan: a round reads the values more than once, so without
@@ -116,7 +116,7 @@ def pagerank(games: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_ro
     """
     nodes = vertices(games).persist(StorageLevel.MEMORY_AND_DISK)
     rounds = storage.Rounds(games.sparkSession, "player_pagerank")
-    n = nodes.count()
+    n = nodes.count() or 1
     edges = loss_edges(games)
     out = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
     share = edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
@@ -144,7 +144,7 @@ def pagerank(games: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_ro
             F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0)),
         ).first()
         ranks = updated.select("player", "has_out", "rank")
-        if change < tol:
+        if (change or 0.0) < tol:
             break
     else:
         raise RuntimeError(f"ranks not settled after {max_rounds} rounds")
@@ -153,6 +153,41 @@ def pagerank(games: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_ro
     return ranks.select("player", "rank")
 
 
+def win_chains(games: DataFrame) -> DataFrame:
+    """Per player: wins, the length of the shortest chain of wins up to the champion, and via, the next player in it.
+
+    The champion is the player with the highest rating shown in any game, ties
+    to the first name. The search goes backwards from there: each round takes
+    the players who beat one found in the round before. Their wins are then
+    left out, so that rounds soon have little to read, however long the chains.
+    Both columns are NULL where no chain exists; `via` is NULL for the champion.
+    """
+    spark = games.sparkSession
+    everyone = vertices(games)
+    rated = games.select(F.explode(F.array(
+        F.struct(F.col("white_elo").alias("elo"), F.col("white").alias("player")),
+        F.struct(F.col("black_elo").alias("elo"), F.col("black").alias("player")))).alias("r")).select("r.*")
+    rated = rated.where(F.col("elo").isNotNull() & F.col("player").isNotNull())
+    champion = rated.groupBy("player").agg(F.max("elo").alias("elo")).orderBy(F.desc("elo"), "player").limit(1)
+    out = storage.run_dir(spark, "win_chains")
+    place = "player string, wins int, via string"
+
+    champion.select("player", F.lit(0).alias("wins"), F.lit(None).cast("string").alias("via")).write.parquet(f"{out}/found-0")
+    rounds = storage.Rounds(spark, "win_chains_open")
+    beaten = loss_edges(games).where(F.col("src") != F.col("dst")).select(F.col("dst").alias("player"), F.col("src").alias("via"))
+    found = spark.read.schema(place).parquet(f"{out}/found-0")
+    beaten, wins = rounds.save(beaten.join(found, "player", "left_anti")), 0
+    while not found.isEmpty():
+        wins += 1
+        found = found.select(F.col("player").alias("via"))
+        new = beaten.join(found, "via").groupBy("player").agg(F.min("via").alias("via"))
+        new.select("player", F.lit(wins).alias("wins"), "via").write.parquet(f"{out}/found-{wins}")
+        found = spark.read.schema(place).parquet(f"{out}/found-{wins}")
+        beaten = rounds.save(beaten.join(found, "player", "left_anti"))
+    chains = spark.read.schema(place).parquet(*[f"{out}/found-{i}" for i in range(wins + 1)])
+    return everyone.join(chains, "player", "left").select("player", "wins", "via")
+
+
 def pair_results(games: DataFrame) -> DataFrame:
     """Per ordered pair of different players: games between them and the first one's score (draw = 1/2)."""
     r = F.col("result")

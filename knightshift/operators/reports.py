@@ -50,9 +50,22 @@ def opening_crosstab(games: DataFrame) -> DataFrame:
     )
 
 
+def most_played(crosstab: DataFrame, k: int = 10) -> DataFrame:
+    """The k openings of an `opening_crosstab` with the largest Total, ties by Opening ascending."""
+    return crosstab.orderBy(F.desc("Total"), F.asc("Opening")).limit(k)
+
+
 def top_openings(games: DataFrame, k: int = 10) -> DataFrame:
     """The k openings with the largest Total, ties by Opening ascending."""
-    return opening_crosstab(games).orderBy(F.desc("Total"), F.asc("Opening")).limit(k)
+    return most_played(opening_crosstab(games), k)
+
+
+def length_counts(games: DataFrame, by=()) -> DataFrame:
+    """Per game length in plies: games, and of these BlackWins, WhiteWins and Draw; see `plies_outcomes`."""
+    kept = games.where(F.col("result").isNotNull() & (F.col("result") != ""))
+    return kept.groupBy(*by, F.size("notations").cast("int").alias("Plies")).agg(
+        F.count("*").alias("games"), *[F.count_if(F.col("result") == r).alias(c) for r, c in RESULT_COUNTS]
+    )
 
 
 def plies_outcomes(games: DataFrame, by=()) -> DataFrame:
@@ -62,10 +75,7 @@ def plies_outcomes(games: DataFrame, by=()) -> DataFrame:
     only make their length's row exist. `by` names extra grouping columns
     (such as a month) placed before Plies.
     """
-    kept = games.where(F.col("result").isNotNull() & (F.col("result") != ""))
-    return kept.groupBy(*by, F.size("notations").cast("int").alias("Plies")).agg(
-        *[F.count_if(F.col("result") == r).alias(c) for r, c in RESULT_COUNTS]
-    )
+    return length_counts(games, by).drop("games")
 
 
 def plies_compat(records: DataFrame) -> DataFrame:

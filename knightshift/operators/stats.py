@@ -234,12 +234,20 @@ def bot_games_by_month(games: DataFrame) -> DataFrame:
     return out.withColumn("bot_share", F.col("bot_games") / F.col("games"))
 
 
+def openings_by_month(games: DataFrame) -> DataFrame:
+    """Games per month of play and opening; a NULL opening is a row of its own, games without a date are left out."""
+    dated = games.where(F.col("utc_date").isNotNull())
+    return dated.groupBy(clock.month(F.col("utc_date")).alias("month"), "opening").agg(F.count("*").alias("games"))
+
+
+def month_shares(counts: DataFrame) -> DataFrame:
+    """`openings_by_month` with each opening's share of its month; NULL openings count in the total only."""
+    return _share(counts, "games", ["month"]).where(F.col("opening").isNotNull())
+
+
 def opening_trend_by_month(games: DataFrame) -> DataFrame:
     """Games per (month, opening) and share of the month's games (NULL openings count in the total)."""
-    counts = games.groupBy(clock.month(F.col("utc_date")).alias("month"), "opening").agg(
-        F.count("*").alias("games")
-    )
-    return _share(counts, "games", ["month"]).where(F.col("opening").isNotNull())
+    return month_shares(openings_by_month(games))
 
 
 def color_advantage_by_band(games: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from knightshift.operators import activity as V
 from knightshift.operators import approx as X
 from knightshift.operators import catalog as C
+from knightshift.operators import explorer as E
 from knightshift.operators import games as G
 from knightshift.operators import graph as N
 from knightshift.operators import players as P
@@ -19,6 +20,7 @@ from knightshift.operators import reports as R
 from knightshift.operators import similarity as M
 from knightshift.operators import styles as Y
 from knightshift.operators import stats as S
+from knightshift.operators import streaks as K
 from knightshift.sources.records import read_table
 
 
@@ -283,3 +285,18 @@ def result_model(spark: SparkSession, folder: str) -> DataFrame:
 def player_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Playing sessions per player (at most 30 minutes between starts) over the games table."""
     return V.player_sessions(games_of(spark, folder))
+
+
+def opening_explorer(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of moves that ten games or more begin with, with their results."""
+    return E.shared_lines(games_of(spark, folder))
+
+
+def player_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every player's longest winning streak, with when it began and ended."""
+    return K.winning_streaks(games_of(spark, folder))
+
+
+def wins_to_champion(spark: SparkSession, folder: str) -> DataFrame:
+    """Every player's shortest chain of wins up to the highest-rated player."""
+    return N.win_chains(games_of(spark, folder))

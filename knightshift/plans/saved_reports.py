@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from knightshift import schemas, storage
+from knightshift.operators import export
 from knightshift.operators import reports as R
 from knightshift.plans.game_reports import games_of
 from knightshift.plans.jobs import OPENINGS_CSV_HEADER
@@ -79,3 +80,15 @@ def read_games_partitioned(spark: SparkSession, path: str) -> DataFrame:
         + [T.StructField("month", T.StringType())]
     )
     return spark.read.schema(schema).parquet(path)
+
+
+def export_pgn_job(spark: SparkSession, folder: str, out: str = None) -> DataFrame:
+    """The games table written as PGN text files under `out`, each game whole in one file; earlier files there are replaced.
+
+    Returns each game's site and text.
+    """
+    out = out or storage.output_dir(spark, "export_pgn_job", folder)
+    texts = export.pgn_texts(games_of(spark, folder))
+    # The writer ends every row with a line feed, which is the text's own last one.
+    texts.select(F.expr("left(pgn, length(pgn) - 1)").alias("value")).write.mode("overwrite").text(out)
+    return texts

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from knightshift import storage
 from knightshift.operators import activity as A
 from knightshift.sources.game_store import GameStore, is_folder
-from knightshift.streaming.aggregates import IncrementalPlies
+from knightshift.streaming import aggregates
 from knightshift.streaming.ingest import run_ingest
 
 RECORDS_FILE = "pgn_records.parquet"
@@ -38,27 +38,37 @@ def stream_archive_ingest(spark: SparkSession, folder: str, out: str = None, **s
     return ingest_stream(spark, folder, out, **stream).games_pgn()
 
 
+def kept_report(spark: SparkSession, folder: str, out: str, report: aggregates.Additive, **stream) -> DataFrame:
+    """An additive report, saved again after every batch from that batch's changes; the latest read back."""
+    def refresh(store: GameStore, batch_id: str) -> None:
+        aggregates.IncrementalReports(store, [report]).update(batch_id)
+
+    store = ingest_stream(spark, folder, out, after_batch=refresh, **stream)
+    return aggregates.IncrementalReports(store, [report]).latest(report)
+
+
 def stream_plies_outcomes(spark: SparkSession, folder: str, out: str = None, **stream) -> DataFrame:
-    """Outcomes by length, saved again after every batch from that batch's changes; the latest read back."""
+    """Outcomes by game length, kept current batch by batch."""
     out = out or storage.output_dir(spark, "stream_plies_outcomes", folder)
+    return kept_report(spark, folder, out, aggregates.PLIES, **stream)
 
-    def refresh(store: GameStore, batch_id: str) -> None:
-        IncrementalPlies(store).update(batch_id)
 
-    store = ingest_stream(spark, folder, out, after_batch=refresh, **stream)
-    return IncrementalPlies(store).report()
+def stream_opening_trend(spark: SparkSession, folder: str, out: str = None, **stream) -> DataFrame:
+    """Each opening's games and share per month of play; a late game changes all shares of its month."""
+    out = out or storage.output_dir(spark, "stream_opening_trend", folder)
+    return kept_report(spark, folder, out, aggregates.OPENING_TREND, **stream)
 
 
 def stream_daily_opening_counts(spark: SparkSession, folder: str, out: str = None, **stream) -> DataFrame:
     """Games per day of play and opening, late records counted in their own day."""
     out = out or storage.output_dir(spark, "stream_daily_opening_counts", folder)
-    return A.daily_opening_counts(ingest_stream(spark, folder, out, **stream).games())
+    return kept_report(spark, folder, out, aggregates.DAILY_OPENINGS, **stream)
 
 
 def stream_hourly_results(spark: SparkSession, folder: str, out: str = None, **stream) -> DataFrame:
     """Results per one-hour window of game start."""
     out = out or storage.output_dir(spark, "stream_hourly_results", folder)
-    return A.hourly_results(ingest_stream(spark, folder, out, **stream).games())
+    return kept_report(spark, folder, out, aggregates.HOURLY_RESULTS, **stream)
 
 
 def stream_player_sessions(spark: SparkSession, folder: str, out: str = None, **stream) -> DataFrame:
@@ -70,7 +80,7 @@ def stream_player_sessions(spark: SparkSession, folder: str, out: str = None, **
 def stream_monthly_leaderboard(spark: SparkSession, folder: str, out: str = None, **stream) -> DataFrame:
     """The ten players with most wins in each month of play."""
     out = out or storage.output_dir(spark, "stream_monthly_leaderboard", folder)
-    return A.monthly_leaderboard(ingest_stream(spark, folder, out, **stream).games())
+    return kept_report(spark, folder, out, aggregates.MONTHLY_WINS, **stream)
 
 
 def stream_ingest_audit(spark: SparkSession, folder: str, out: str = None, **stream) -> DataFrame:

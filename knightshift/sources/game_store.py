@@ -12,10 +12,20 @@ The table is the newest valid record of each site over all committed parts
 depend on the order or grouping of batches, nor on a batch being applied
 twice, so a table grown from any sequence of batches, with restarts in
 between, equals one ingest of all the records. Reading it is one shuffle on
-site, the same as a full ingest; parts are never rewritten.
+site, the same as a full ingest.
+
+Many small parts are slow to read, so they can be folded into a snapshot, the
+newest record of each site so far. Parts are never changed by that. Readers
+turn to a snapshot once its `_SUCCESS` file is there, and read only the parts
+that it does not hold on top of it. Since it keeps each record's fetch time and
+id, a late record still replaces older ones only.
 """
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from knightshift import schemas
 from knightshift.operators import games as G
@@ -51,6 +61,13 @@ def committed_folders(spark: SparkSession, root: str) -> list:
     return sorted(status.getPath().getParent().toString() for status in fs.globStatus(p) or [])
 
 
+@cache
+def part_schema(spark: SparkSession) -> StructType:
+    """Schema of a part; worked out once per session, since it takes planning a whole parse."""
+    empty = spark.createDataFrame([], schemas.RECORDS)
+    return G.parse_records(empty).select(*PART_COLUMNS).schema
+
+
 class GameStore:
     """Games table grown from batches of export records under the folder `root`."""
 
@@ -102,14 +119,56 @@ class GameStore:
     def parts(self, batch_ids=None) -> DataFrame:
         """Every parsed row of the committed parts (of `batch_ids` only, if given)."""
         ids = self.batch_ids() if batch_ids is None else [b for b in batch_ids if self.has_batch(b)]
-        schema = self._part_schema()
+        schema = part_schema(self.spark)
         if not ids:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*[self.part_path(b) for b in ids])
 
+    def snapshot(self) -> tuple:
+        """The latest snapshot and the set of batches in it; (None, empty) if there is none."""
+        done = committed_folders(self.spark, f"{self.root}/snapshots")
+        if not done:
+            return None, set()
+        folded = self.spark.read.parquet(f"{self.root}/folded/{done[-1].rsplit('/', 1)[1]}")
+        return self.spark.read.schema(part_schema(self.spark)).parquet(done[-1]), {r["batch"] for r in folded.collect()}
+
+    def compact(self) -> None:
+        """Fold all committed batches into one new snapshot; a run cut short leaves the earlier one in use."""
+        ids = self.batch_ids()
+        if not ids or self.snapshot()[1] == set(ids):
+            return
+        name = f"{len(committed_folders(self.spark, f'{self.root}/snapshots')):08d}"
+        folded = self.spark.createDataFrame([(b,) for b in ids], "batch string")
+        folded.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/folded/{name}")
+        self.newest(ids).write.mode("overwrite").parquet(f"{self.root}/snapshots/{name}")
+
+    def newest(self, batch_ids=None, only: DataFrame = None) -> DataFrame:
+        """The newest valid record of each site among the batches (all by default), of the sites in `only` if given."""
+        ids = self.batch_ids() if batch_ids is None else batch_ids
+        snapshot, folded = self.snapshot()
+        if snapshot is None or not folded <= set(ids):
+            snapshot, folded = None, set()
+        parts = self.parts([b for b in ids if b not in folded])
+        rows = parts if snapshot is None else snapshot.unionByName(parts)
+        if only is not None:
+            rows = rows.join(only.select("site"), "site", "left_semi")
+        # A snapshot has one row per site already.
+        return rows if snapshot is not None and folded == set(ids) else G.latest_per_site(rows)
+
+    def changes(self, batch_id: str, earlier: list) -> tuple:
+        """The games that a batch puts into the table of the `earlier` batches, and those that they replace there."""
+        batch = G.latest_per_site(self.parts([batch_id]))
+        if not earlier:
+            return batch, batch.limit(0)
+        old = self.newest(earlier, only=batch)
+        held = old.select("site", F.struct("fetched_at", "record_id").alias("_held"))
+        later = F.col("_held").isNull() | (F.struct("fetched_at", "record_id") > F.col("_held"))
+        added = batch.join(held, "site", "left").where(later).drop("_held")
+        return added, old.join(added.select("site"), "site", "left_semi")
+
     def games(self) -> DataFrame:
         """The games table (snake_case columns), one row per site."""
-        return G.latest_per_site(self.parts()).select(*schemas.GAME_COLUMNS)
+        return self.newest().select(*schemas.GAME_COLUMNS)
 
     def games_pgn(self) -> DataFrame:
         """The games table with PGN tag names as columns."""
@@ -119,7 +178,3 @@ class GameStore:
         """The written quarantine: invalid records, each once, with the rules they break."""
         known = committed_folders(self.spark, f"{self.root}/quarantine")
         return self.spark.read.parquet(*known) if known else G.quarantine(self.parts())
-
-    def _part_schema(self):
-        empty = self.spark.createDataFrame([], schemas.RECORDS)
-        return G.parse_records(empty).select(*PART_COLUMNS).schema

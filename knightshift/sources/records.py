@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from knightshift import schemas
 
+#: What every game of an export file starts with.
+EVENT = '[Event "'
+
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Export records (record_id, archive, byte_offset, fetched_at, value), declared schema.
@@ -33,22 +36,29 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def scan_archive(spark: SparkSession, paths) -> DataFrame:
     """Splittable scan of PGN text files (plain or compressed), one game per row.
 
-    Records are cut at each `\\n[Event ` so a game never straddles two rows,
-    whatever the split size; the consumed `[Event ` prefix is restored. The
-    result has the export-record columns, with the file as `archive` and a
-    row number of the scan as `record_id`.
+    Every `[Event "` starts a game, also in the middle of a line, where a game
+    that was cut off runs into the next. A game never straddles two rows,
+    whatever the split size. The result has the export-record columns, with the
+    file's name as `archive`. `byte_offset` is where the split that a game
+    starts in begins, and `record_id` grows with the games of a split, so the
+    two together give a file's order. A file's first row is the text before its
+    first game; `without_preambles` drops it.
     """
-    if isinstance(paths, str):
-        paths = [paths]
-    raw = spark.read.option("lineSep", "\n[Event ").text(paths)
-    value = F.when(
-        F.col("value").startswith("[Event ") | F.col("value").startswith("\ufeff[Event "),
-        F.col("value"),
-    ).otherwise(F.concat(F.lit("[Event "), F.col("value")))
-    return raw.where(F.trim(F.col("value")) != "").select(
+    raw = spark.read.option("lineSep", EVENT).text(paths)
+    return raw.select(
         F.monotonically_increasing_id().alias("record_id"),
-        F.input_file_name().alias("archive"),
-        F.lit(None).cast("bigint").alias("byte_offset"),
+        F.col("_metadata.file_name").alias("archive"),
+        F.col("_metadata.file_block_start").alias("byte_offset"),
         F.lit(None).cast("timestamp").alias("fetched_at"),
-        value.alias("value"),
+        F.concat(F.lit(EVENT), F.col("value")).alias("value"),
     )
+
+
+def without_preambles(scanned: DataFrame) -> DataFrame:
+    """Rows of `scan_archive`, or rows parsed from them, without the text before each file's first game.
+
+    Reads `scanned` twice, so it should be a written table.
+    """
+    place = F.struct("byte_offset", "record_id")
+    first = scanned.groupBy("archive").agg(F.min(place).alias("_first"))
+    return scanned.join(first, "archive").where(place > F.col("_first")).drop("_first")

@@ -28,7 +28,7 @@ def export_files(spark, folder, target, compress=False):
 
 
 def games_of_text(spark, path):
-    parsed = G.parse_records(S.scan_archive(spark, path))
+    parsed = S.without_preambles(G.parse_records(S.scan_archive(spark, path)))
     rows = parsed.where("valid").select("site", "white", "black", "result", "notations").collect()
     return Counter((r[0], r[1], r[2], r[3], tuple(r[4])) for r in rows)
 

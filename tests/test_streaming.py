@@ -19,7 +19,7 @@ from knightshift.operators import games as G
 from knightshift.plans import incremental, jobs, saved_reports, stream_reports
 from knightshift.plans.game_reports import games_of, openings_top10, plies_outcomes
 from knightshift.sources.game_store import GameStore
-from knightshift.streaming.aggregates import IncrementalPlies
+from knightshift.streaming import aggregates
 
 
 def frozen(value):
@@ -215,7 +215,7 @@ def test_plies_report_updates_batch_by_batch(spark, staged, sf001, tmp_path):
     plies = stream_reports.stream_plies_outcomes(spark, source, out, files_per_batch=1, pattern="*.parquet")
     store = GameStore(spark, out)
     assert len(store.batch_ids()) == 5
-    assert len(IncrementalPlies(store).versions()) == 5
+    assert len(aggregates.IncrementalReports(store, []).versions(aggregates.PLIES)) == 5
     expected = jobs.plies_report_job(spark, sf001, str(tmp_path / "job"))
     assert rows_of(plies) == rows_of(expected)
 
@@ -227,11 +227,11 @@ def test_plies_report_replaces_a_refetched_game(spark, tmp_path):
         return (rid, "export_2024-01_000.pgn", rid * 100, datetime.datetime(2024, 2, day), value)
 
     store = GameStore(spark, str(tmp_path / "store"))
-    report = IncrementalPlies(store)
+    report = aggregates.IncrementalReports(store, [aggregates.PLIES])
     first = [record(1, "g", "1-0", "1. e4 e5", 1), record(2, "h", "0-1", "1. d4", 1)]
     second = [record(3, "g", "1/2-1/2", "1. e4 e5 2. Nf3", 2), record(1, "g", "1-0", "1. e4 e5", 1)]
     for batch_id, rows in (("000000000000", first), ("000000000001", second)):
         store.commit(batch_id, spark.createDataFrame(rows, schemas.RECORDS))
         report.update(batch_id)
-    got = {tuple(r) for r in report.report().collect()}
+    got = {tuple(r) for r in report.latest(aggregates.PLIES).collect()}
     assert got == {(1, 1, 0, 0), (3, 0, 0, 1)}
