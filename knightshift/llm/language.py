@@ -71,6 +71,10 @@ class Model:
                 return tuple(sum(column) / len(known) for column in zip(*known, strict=True))
         return (0.0,) * len(self.langs)
 
+    def familiar(self, word: str) -> bool:
+        """Whether the word or a pair of its letters was learned; single letters tell little about a language."""
+        return word in self.tables[0] or any(gram in self.tables[2] for gram in grams(word, 2))
+
 
 class Scorer(dict):
     """Row numbers of words in a table of scores that fills as words are met."""
@@ -80,25 +84,26 @@ class Scorer(dict):
     def __init__(self, model: Model):
         super().__init__()
         self.model = model
-        self.scores = np.zeros((self.limit, len(model.langs)), dtype=np.float32)
+        self.scores = np.zeros((self.limit, len(model.langs) + 1), dtype=np.float32)
 
     def __missing__(self, word: str) -> int:
         row = self[word] = len(self)
         if row >= len(self.scores):  # one text may have more new words than the table has rows
             self.scores = np.vstack([self.scores, np.zeros_like(self.scores)])
-        self.scores[row] = self.model.word(word)
+        self.scores[row] = *self.model.word(word), self.model.familiar(word)
         return row
 
-    def predict(self, text: str | None) -> tuple[str, float]:
+    def predict(self, text: str | None) -> tuple[str, float, float]:
         words = WORD.findall((text or "").lower())
         if not self.model.langs or not any(map(str.isalpha, text or "")):
-            return UNKNOWN, 0.0
+            return UNKNOWN, 0.0, 0.0
         if len(self) > self.limit // 2:
             self.clear()
-        total = self.scores[list(map(self.__getitem__, words))].mean(axis=0, dtype=np.float64)
+        *total, known = self.scores[list(map(self.__getitem__, words))].mean(axis=0, dtype=np.float64)
+        total = np.array(total)
         odds = np.exp(total - total.max())
         best = int(odds.argmax())
-        return self.model.langs[best], float(odds[best] / odds.sum())
+        return self.model.langs[best], float(odds[best] / odds.sum()), float(known)
 
 
 def learn(labelled: DataFrame, docs_per_lang: int = 2000, entries: int = 5000, penalty: float = -14.0) -> Model:
@@ -122,14 +127,14 @@ def learn(labelled: DataFrame, docs_per_lang: int = 2000, entries: int = 5000, p
 
 
 def detector(spark: SparkSession, model: Model) -> Callable[[str], Column]:
-    """A function of a text column: the struct (lang_pred, score) of each text."""
+    """A function of a text column: the struct (lang_pred, score, known) of each text; `known` is the share of familiar words."""
     shared = spark.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, known double")
     def detect(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         scorer = Scorer(shared.value)
         for batch in texts:
-            yield pd.DataFrame(map(scorer.predict, batch), columns=["lang_pred", "score"])
+            yield pd.DataFrame(map(scorer.predict, batch), columns=["lang_pred", "score", "known"])
 
     return detect
 

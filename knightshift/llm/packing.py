@@ -6,10 +6,12 @@ tree over the room left finds that sequence in logarithmic time.
 """
 
 import base64
+import json
 import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from pathlib import Path
 from zlib import crc32
 
 import numpy as np
@@ -40,6 +42,9 @@ class TokenBytes(dict):
         with open(ranks_path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        whole = json.loads(Path(ranks_path).with_suffix(".json").read_bytes())["added_tokens"]
+        self.whole = {token["content"]: np.array([token["id"]], dtype="<u4").tobytes() for token in whole}
+        self.parts = re.compile("|".join(f"({re.escape(token)})" for token in self.whole) or r"(?!)")
 
     def __missing__(self, word: str) -> bytes:
         ids = np.array(self.encoding.encode_ordinary(word), dtype="<u4").tobytes()
@@ -50,7 +55,10 @@ class TokenBytes(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, WORD_START.split(text)))
+        """Ids of a text. Tokens that the vocabulary takes as a whole are cut out first; what is between them stands alone."""
+        if not self.parts.search(text):
+            return b"".join(map(self.__getitem__, WORD_START.split(text)))
+        return b"".join(self.whole.get(part) or self.encode(part) for part in self.parts.split(text) if part)
 
 
 @lru_cache(maxsize=1)
@@ -103,7 +111,8 @@ def packed(docs: DataFrame, ranks_path: str | None = None, length: int = 2048, e
     piece's ids are found again from its start and length. A sequence holds
     at most `length` ids, its pieces one after another from offset 0.
     `ranks_path` is the vocabulary's rank file, by default that in the folder
-    named by TOKENIZER_DIR. Other columns are ignored; repeated rows are
+    named by TOKENIZER_DIR; a JSON file of the same name beside it lists tokens
+    that are never split. Other columns are ignored; repeated rows are
     packed each.
     """
     ranks_path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)

@@ -55,9 +55,9 @@ def balanced(docs: DataFrame, shards: int = 40, overhead: int = 16, bucket_rows:
 
     size is the text's UTF-8 bytes plus `overhead`; shards end up with
     near-equal sums of it. Documents of equal text (null is a text of its
-    own) stay in one shard. Only a group larger than half a shard is cut, by
-    a hash of doc_id, into pieces of about a quarter. Slots number a shard's
-    documents from 0 without gaps. Other columns are ignored; repeated
+    own) always stay in one shard, so one with a group larger than the mean
+    shard is larger too, and the others even out the rest. Slots number a
+    shard's documents from 0 without gaps. Other columns are ignored; repeated
     doc_ids are separate rows.
     """
     binary = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
@@ -68,12 +68,6 @@ def balanced(docs: DataFrame, shards: int = 40, overhead: int = 16, bucket_rows:
     key = ["text_hash", "text_crc32", "size"]
     count, total = rows.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
     buckets = -(-count // bucket_rows) or 1
-    # At most two groups per shard are that large.
-    parts = F.ceil(F.sum("size") * 4 * shards / max(total, 1))
-    cut = rows.groupBy(*key).agg(parts.alias("parts")).where("parts > 2")
-    rows = rows.join(F.broadcast(cut), key, "left").withColumn(
-        "piece", F.coalesce(F.pmod(F.xxhash64("doc_id"), "parts"), F.lit(0))).drop("parts")
-    key.append("piece")
     groups = storage.materialize(rows.groupBy(*key).agg(F.sum("size").alias("bytes")), "sharding")
 
     is_large = F.col("bytes") * LARGE * shards > total
@@ -93,13 +87,15 @@ def balanced(docs: DataFrame, shards: int = 40, overhead: int = 16, bucket_rows:
         shard[place[0]] = names
         return pdf[key].assign(shard=shard[place[1:, 0]])
 
-    kinds = "text_hash long, text_crc32 long, size long, piece long, shard int"
-    placed = (
+    kinds = "text_hash long, text_crc32 long, size long, shard int"
+    small = (
         groups.where(~is_large).withColumn("bucket", F.pmod(F.xxhash64(*key), F.lit(buckets)))
         .groupBy("bucket").applyInPandas(divide, kinds)
-        .unionByName(docs.sparkSession.createDataFrame(large[[*key, "shard"]], kinds))
     )
-    placed = storage.materialize(rows.join(placed, key).select(
+    # Rows of large groups stay where they are: these groups are few, at most LARGE a shard.
+    large = F.broadcast(docs.sparkSession.createDataFrame(large[[*key, "shard"]], kinds))
+    placed = rows.join(large, key).unionByName(rows.join(large, key, "left_anti").join(small, key))
+    placed = storage.materialize(placed.select(
         "doc_id", "size", "text_crc32", "shard", F.pmod(F.xxhash64("doc_id"), F.lit(buckets)).alias("part")), "sharding")
     # Documents are numbered within a part of their shard, after all documents of the parts before it.
     before = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)

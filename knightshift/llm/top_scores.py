@@ -37,6 +37,8 @@ def find_top(row_ids, matrix, query_ids, queries, k: int, levels: int) -> tuple:
     scores = np.zeros((len(x), len(queries)))
     left = (x * x).sum(axis=1)
     reach = np.linalg.norm(queries, axis=1)
+    # Scores are whole numbers, so bounds can give way by a half; the rest covers rounding of very large ones.
+    margin = 0.5 + 1e-12 * np.sqrt(left.max()) * reach
     weights, half = np.ascontiguousarray(queries.T), left.sum() / 4
     possible = np.ones(scores.shape, dtype=bool)
     for level in segments(x, levels):
@@ -48,7 +50,7 @@ def find_top(row_ids, matrix, query_ids, queries, k: int, levels: int) -> tuple:
             continue  # too much is open for the bound to rule rows out
         slack = np.sqrt(np.maximum(left, 0))[:, None] * reach
         sure = np.partition(scores - slack, len(x) - want, axis=0)[len(x) - want]
-        possible = scores + slack >= sure
+        possible = scores + slack >= sure - margin
         if possible.sum() <= 0.02 * possible.size + want * len(queries):
             break
     q, row = np.nonzero(possible.T)

@@ -53,7 +53,7 @@ def test_near_duplicates_among_pages_of_one_template(spark):
 
 
 def test_shards_keep_groups_and_balance(spark, clashing):
-    copies = spark.range(200, 500).select(F.col("id").alias("doc_id"), F.lit("a copied text " * 40).alias("text"))
+    copies = spark.range(200, 450).select(F.col("id").alias("doc_id"), F.lit("a copied text " * 40).alias("text"))
     small = spark.range(1000, 3000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), (F.col("id") * 37 % 900).cast("int")).alias("text"))
     docs = clashing.where("doc_id < 65").select("doc_id", "text").unionByName(copies).unionByName(small)
     texts = {r["doc_id"]: r["text"] for r in docs.collect()}
@@ -67,8 +67,15 @@ def test_shards_keep_groups_and_balance(spark, clashing):
     sums = [sum(r["size"] for r in members) for members in shards.values()]
     assert len(sums) == 7 and max(sums) - min(sums) < 0.01 * max(sums)
     assert all(sorted(r["slot"] for r in members) == list(range(len(members))) for members in shards.values())
-    # Only the copies, more than half a shard in all, may be spread.
-    assert all(len(places) == 1 for text, places in homes.items() if text != "a copied text " * 40)
+    assert all(len(places) == 1 for places in homes.values())
+
+
+def test_a_group_larger_than_a_shard_stays_whole(spark):
+    rows = [(i, "the same " * 50 if i % 3 else f"own text {i}") for i in range(900)]
+    placed = by_id(sharding.balanced(spark.createDataFrame(rows, "doc_id long, text string"), shards=7, bucket_rows=100))
+    (hot,) = {placed[i]["shard"] for i in range(900) if i % 3}
+    others = [sum(r["size"] for r in placed.values() if r["shard"] == shard) for shard in range(7) if shard != hot]
+    assert max(others) - min(others) < 100 and all(placed[i]["shard"] != hot for i in range(0, 900, 3))
 
 
 def test_language_held_out_and_odd_texts(clashing):
@@ -175,7 +182,8 @@ def test_words_are_encoded_as_whole_texts(spark):
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     encoder = packing.TokenBytes(os.path.join(folder, packing.RANKS_FILE))
-    for text in ["a  b", "a   b \n c", "x\n \n y", " lead", "trail  ", "it's  'quoted'\tand\u00a0 odd", "日本 語  é", "\n\n  \n", "a\u2003 b"]:
+    for text in ["a  b", "a   b \n c", "x\n \n y", " lead", "trail  ", "it's  'quoted'\tand\u00a0 odd", "日本 語  é", "\n\n  \n", "a\u2003 b",
+                 "one <|endoftext|> two", "a  <|endoftext|>\n <|endoftext|><|endoftext|>", "<|endoftext|", "<|endoftext|>"]:
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 

@@ -1,6 +1,7 @@
 """The corpus pipeline over made-up documents: every stage hands on whole documents, the last one packs them."""
 
 import corpus_pipeline
+import pytest
 from pyspark.sql import functions as F
 
 
@@ -19,3 +20,12 @@ def test_stages(spark, docs, tmp_path):
     assert left[:3] == [67, 67, 62] and 0 < left[3] <= 62
     packed = corpus_pipeline.STAGES[-1][1](spark, kept, str(tmp_path))
     assert packed.select("doc_id").distinct().count() == left[3]
+
+
+def test_unknown_languages_go(spark, docs):
+    strange = spark.createDataFrame([(900, "русский текст " * 20, "en", "s", None), (901, "日本語の文章", None, "s", None)], docs.schema)
+    kept = {r["doc_id"] for r in corpus_pipeline.known_language(spark, docs.unionByName(strange.withColumn("lang", F.lit(None))), "").collect()}
+    assert kept == set(range(60)) | {63, 65}
+    with pytest.raises(ValueError, match="label"):
+        corpus_pipeline.known_language(spark, docs.withColumn("lang", F.lit(None).cast("string")), "")
+    assert corpus_pipeline.known_language(spark, docs.limit(0), "").count() == 0

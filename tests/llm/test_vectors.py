@@ -51,6 +51,21 @@ def test_top_scores_are_exact(vectors):
     assert got == {q: best(whole, ids, q, 5) for q in range(0, 900, 50)}
 
 
+def test_top_scores_at_ties():
+    """Small whole numbers tie at the last place all the time."""
+    pick = np.random.default_rng(4)
+    for turn in range(1000):
+        x = pick.integers(-1, 3, (int(pick.integers(4, 80)), 3)).astype(float)
+        if turn == 0:
+            x = np.ones((67, 3))
+            x[7:] = pick.integers(0, 2, (60, 3))
+        ids = pick.permutation(len(x))
+        found = list(zip(*top_scores.find_top(ids, x, ids[:4], x[:4], 5, 16), strict=True))
+        for q in range(4):
+            got = sorted(((i, s) for query, i, s in found if query == ids[q]), key=lambda r: (-r[1], r[0]))[:5]
+            assert got == best(x, ids, q, 5)
+
+
 def test_few_or_no_vectors(vectors):
     df, _ = vectors
     few = df.where("vec_id in (0, 1, 900)")
