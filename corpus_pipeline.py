@@ -11,10 +11,20 @@ from knightshift import storage
 from knightshift.llm import language, mixing, near_duplicates, packing, quality, queries
 
 
+#: A text whose words are less familiar than this is in no language that the labels know.
+FAMILIAR = 0.1
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that the corpus labels know; texts without any letter go."""
-    detect = language.detector(spark, language.learn(docs))
-    return docs.where(detect("text")["lang_pred"] != language.UNKNOWN)
+    """Documents in a language that the corpus labels know; texts without any letter go.
+
+    Raises ValueError if there are documents but no labelled text to learn from.
+    """
+    model = language.learn(docs)
+    if not model.langs and not docs.isEmpty():
+        raise ValueError("no document has both a text and a language label")
+    found = language.detector(spark, model)("text")
+    return docs.where((found["lang_pred"] != language.UNKNOWN) & (found["known"] >= FAMILIAR))
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
