@@ -217,14 +217,16 @@ def groups(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
     classes = signed.where(F.col("set_hash").isNotNull()).groupBy("set_hash").agg(F.min("doc_id").alias("first_id"))
     classes = storage.materialize(classes, "near_duplicates")
     members = (
-        signed.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id")
-        .select("doc_id", "n_shingles", "sketch", F.explode("bands").alias("bucket"))
+        signed.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id").select("doc_id", F.explode("bands").alias("bucket"))
     )
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     # Texts with the fewest changes of their own share the fullest buckets.
     central = F.sum("n").over(Window.partitionBy("doc_id"))
     members = storage.materialize(
         members.join(shared, "bucket").withColumn("central", central).drop("n"), "near_duplicates")
+    outlines = storage.materialize(
+        signed.select("doc_id", "n_shingles", "sketch").join(members.select("doc_id").distinct(), "doc_id", "semi"), "near_duplicates")
+    hub_outlines = outlines.toDF("hub", "hub_n", "hub_sketch")
     texts = storage.materialize(
         docs.select(F.col("doc_id").cast("long"), "text").join(members.select("doc_id").distinct(), "doc_id", "semi"),
         "near_duplicates")
@@ -253,11 +255,12 @@ def groups(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
         draw = F.pmod(F.xxhash64("doc_id", F.lit(turn)), F.lit(1000)) if turn else F.lit(1)
         order = Window.partitionBy("bucket").orderBy((F.col("central") * draw).desc(), "doc_id")
         hubs = mixed.withColumn("place", F.row_number().over(order)).where(F.col("place") <= stars)
-        hubs = hubs.select("bucket", F.col("doc_id").alias("hub"), F.col("label").alias("hub_label"),
-                           F.col("n_shingles").alias("hub_n"), F.col("sketch").alias("hub_sketch"))
+        hubs = hubs.select("bucket", F.col("doc_id").alias("hub"), F.col("label").alias("hub_label"))
         pairs = (
-            mixed.join(hubs, "bucket").where((F.col("label") != F.col("hub_label")) & may_be_similar(percent))
-            .select(F.greatest("hub", "doc_id").alias("src"), F.least("hub", "doc_id").alias("dst")).distinct()
+            mixed.join(hubs, "bucket").where(F.col("label") != F.col("hub_label"))
+            .select(F.greatest("hub", "doc_id").alias("hub"), F.least("hub", "doc_id").alias("doc_id")).distinct()
+            .join(outlines, "doc_id").join(hub_outlines, "hub").where(may_be_similar(percent))
+            .select(F.col("hub").alias("src"), F.col("doc_id").alias("dst"))
         )
         labels = joined(pairs, labels)
     unsettled = storage.materialize(
