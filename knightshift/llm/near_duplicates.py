@@ -7,7 +7,7 @@ share a bucket. A bucket proposes a star: its members paired with one hub, the
 one that shares most with others, so pairs grow with the members and not with
 their square. Set sizes and a few
 bits of every slot rule out pairs that are far from similar; the others are
-confirmed on the full shingle sets. A second round takes a few other hubs.
+confirmed on the full shingle sets.
 
 Stars join the large groups cheaply, but two similar texts may share their
 buckets only with unlike ones. So the documents of buckets that still hold
@@ -33,8 +33,6 @@ from knightshift.operators.graph import connected_components
 #: With 32 bands of 4 slots a pair of similarity 0.75 misses every bucket about 5 times in a million.
 BANDS, BAND_SLOTS = 32, 4
 BINS = BANDS * BAND_SLOTS
-#: Stars per bucket in each round.
-HUBS = (1, 2)
 #: A sketch has two bits of every slot. Sets smaller than this fill too few bins for a sketch to tell much.
 SKETCH_WORDS, SKETCHED = BINS * 2 // 64, 32
 #: Bins that an empty bin looks at, in order, until one is filled.
@@ -193,11 +191,14 @@ def remaining(rare: DataFrame, percent: int) -> DataFrame:
         (F.col("small_label") != F.col("large_label"))
         & (F.col("small_least") <= F.col("large_most")) & (F.col("small_most") * 100 >= F.col("large_least") * percent)
         & (F.least("small_left", "large_left") * (100 + percent) >= both)
-    ).select("shingle", "small_label", "large_label")
+    ).select("shingle", "small_label", "large_label", "large_least", "large_most", "large_left")
     n, m = F.col("small_n"), F.col("large_n")
     left = F.least(n - F.col("small_at"), m - F.col("large_at"))
+    # Then each text of the one group has to be able to match the other group.
+    able = (n <= F.col("large_most")) & (n * 100 >= F.col("large_least") * percent) & (
+        F.least(n - F.col("small_at"), "large_left") * (100 + percent) >= (n + F.col("large_least")) * percent)
     return (
-        meeting.join(small, ["shingle", "small_label"]).join(large, ["shingle", "large_label"])
+        meeting.join(small, ["shingle", "small_label"]).where(able).join(large, ["shingle", "large_label"])
         .where((n <= m) & (n * 100 >= m * percent) & (left * (100 + percent) >= (n + m) * percent))
         .select(F.greatest("small_doc_id", "large_doc_id").alias("src"), F.least("small_doc_id", "large_doc_id").alias("dst"))
         .distinct()
@@ -231,40 +232,35 @@ def groups(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
         docs.select(F.col("doc_id").cast("long"), "text").join(members.select("doc_id").distinct(), "doc_id", "semi"),
         "near_duplicates")
 
-    def labelled(labels: DataFrame | None) -> DataFrame:
-        """The members of buckets that hold several groups."""
-        if labels is None:
-            return members.withColumn("label", F.col("doc_id"))
-        named = members.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
-            "label", F.coalesce("component", "doc_id"))
-        mixed = named.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-        return named.join(mixed.where("low < high").select("bucket"), "bucket")
-
     def joined(pairs: DataFrame, labels: DataFrame | None) -> DataFrame | None:
         """The labels after the links among `pairs`."""
         new = storage.materialize(confirmed(pairs, texts, size, percent), "near_duplicates")
         if new.isEmpty():
             return labels
-        known = new if labels is None else new.unionByName(
-            labels.select(F.col("node").alias("src"), F.col("component").alias("dst")))
-        return connected_components(known, "near_duplicates")
-
-    labels = None
-    for turn, stars in enumerate(HUBS):
-        mixed = labelled(labels)
-        draw = F.pmod(F.xxhash64("doc_id", F.lit(turn)), F.lit(1000)) if turn else F.lit(1)
-        order = Window.partitionBy("bucket").orderBy((F.col("central") * draw).desc(), "doc_id")
-        hubs = mixed.withColumn("place", F.row_number().over(order)).where(F.col("place") <= stars)
-        hubs = hubs.select("bucket", F.col("doc_id").alias("hub"), F.col("label").alias("hub_label"))
-        pairs = (
-            mixed.join(hubs, "bucket").where(F.col("label") != F.col("hub_label"))
-            .select(F.greatest("hub", "doc_id").alias("hub"), F.least("hub", "doc_id").alias("doc_id")).distinct()
-            .join(outlines, "doc_id").join(hub_outlines, "hub").where(may_be_similar(percent))
-            .select(F.col("hub").alias("src"), F.col("doc_id").alias("dst"))
-        )
-        labels = joined(pairs, labels)
+        if labels is None:
+            return connected_components(new, "near_duplicates")
+        # Only groups that the new links join are looked at again.
+        for end in ("src", "dst"):
+            new = new.join(labels.toDF(end, "group"), end, "left").withColumn(end, F.coalesce("group", end)).drop("group")
+        merged = connected_components(new, "near_duplicates")
+        return labels.join(merged.toDF("component", "low"), "component", "left").select(
+            "node", F.coalesce("low", "component").alias("component")
+        ).unionByName(merged.join(labels, "node", "left_anti"))
+
+    order = Window.partitionBy("bucket").orderBy(F.col("central").desc(), "doc_id")
+    hubs = members.withColumn("place", F.row_number().over(order)).where("place = 1").select("bucket", F.col("doc_id").alias("hub"))
+    pairs = (
+        members.join(hubs, "bucket").where("doc_id != hub")
+        .select(F.greatest("hub", "doc_id").alias("hub"), F.least("hub", "doc_id").alias("doc_id")).distinct()
+        .join(outlines, "doc_id").join(hub_outlines, "hub").where(may_be_similar(percent))
+        .select(F.col("hub").alias("src"), F.col("doc_id").alias("dst"))
+    )
+    labels = joined(pairs, None)
+    named = members.withColumn("label", F.col("doc_id")) if labels is None else members.join(
+        labels.toDF("doc_id", "component"), "doc_id", "left").withColumn("label", F.coalesce("component", "doc_id"))
+    mixed = named.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
     unsettled = storage.materialize(
-        texts.join(labelled(labels).select("doc_id", "label").distinct(), "doc_id"), "near_duplicates")
+        texts.join(named.join(mixed.select("bucket"), "bucket").select("doc_id", "label").distinct(), "doc_id"), "near_duplicates")
     rare = storage.materialize(rare_shingles(unsettled, size, percent), "near_duplicates")
     labels = joined(remaining(rare, percent), labels)
 
