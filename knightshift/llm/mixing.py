@@ -4,7 +4,8 @@ Iterative proportional fitting works on one row per combination of source,
 language and topic. It scales the rows' tokens to each dimension's targets in
 turn until all of them hold. A combination's scaling is the relative
 probability of its documents. The largest becomes 1, unless that would keep too
-little of the corpus: then the others rise further, each up to 1.
+little of the corpus: then fitting goes on with all probabilities held at 1 or
+less, so that other combinations make up for the scarce ones.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -35,63 +36,84 @@ def keyed(docs: DataFrame) -> DataFrame:
                        tokens().cast("double").alias("tokens"))
 
 
-def probabilities(docs: DataFrame, power: float = 0.7, tolerance: float = 1e-6, sweeps: int = 8,
-                  max_turns: int = 12, keep: float = 0.5) -> DataFrame:
-    """Per combination of source, lang and topic: its probability.
+def shares(cells: DataFrame, dim: str, power: float, given: dict[str, float]) -> DataFrame:
+    """Per value of a dimension, its target share of all tokens: the `given` one, or its part of the rest by the power rule."""
+    spark = cells.sparkSession
+    stated = spark.createDataFrame(list(given.items()), f"{dim} string, stated double")
+    present = cells.groupBy(dim).agg(F.sum("tokens").alias("present")).join(stated, dim, "left")
+    unknown = stated.join(present, dim, "left_anti").where("stated > 0").count()
+    rest = 1 - sum(given.values())
+    if unknown or rest < -1e-9 or min(given.values(), default=0) < 0:
+        raise ValueError(f"target shares of {dim} must name values that exist and add up to 1 at most: {given}")
+    rule = F.when(F.col("stated").isNull(), F.pow("present", F.lit(power)))
+    total = present.agg(F.sum(rule)).first()[0]
+    if not total and rest > 1e-9 and present.count():
+        raise ValueError(f"target shares of all values of {dim} must add up to 1: {given}")
+    return present.select(dim, F.coalesce("stated", rule / (total or 1.0) * max(rest, 0.0)).alias(f"{dim}_share"))
 
-    Every value's target is its share of tokens to the given `power`, which
-    lifts small sources, languages and topics; 1 leaves the mix as it is.
-    Fitting ends when all shares are within `tolerance` of their targets.
-    Targets that contradict each other (a topic known in one language only)
-    can't all be met; then the weights after `max_turns` times `sweeps`
-    sweeps are used.
 
-    At least the share `keep` of all tokens is kept. Where exact targets would
-    keep less, scarce combinations are kept whole and fall short of their
-    targets, and the others fill up in proportion.
+def fitted(cells: DataFrame, amount: float, bounded: bool, tolerance: float, sweeps: int, max_turns: int) -> DataFrame:
+    """The cells with weights that add up to `amount` and meet the targets of each dimension.
+
+    If `bounded`, no weight exceeds its cell's tokens: what a full cell lacks
+    goes to the others of its row in the next sweep.
     """
-    if not 0 <= keep <= 1:
-        raise ValueError(f"keep must be a share from 0 to 1: {keep}")
-    cells = keyed(docs).groupBy(*DIMENSIONS).agg(F.greatest(F.sum("tokens"), F.lit(1.0)).alias("tokens"))
-    cells = storage.materialize(cells, "mixing")
-    for dim in DIMENSIONS:
-        shares = cells.groupBy(dim).agg(F.pow(F.sum("tokens"), F.lit(power)).alias(f"{dim}_share"))
-        total = shares.agg(F.sum(f"{dim}_share")).first()[0] or 1.0
-        cells = cells.join(shares.withColumn(f"{dim}_share", F.col(f"{dim}_share") / total), dim)
-    cells = storage.materialize(cells.withColumn("weight", F.col("tokens")), "mixing")
-    rounds = storage.Rounds(docs.sparkSession, "mixing")
+    rounds = storage.Rounds(cells.sparkSession, "mixing")
+    before = None
     for _ in range(max_turns):
         # The combinations are few, and in one partition no sweep has to move them.
         cells = cells.repartition(1)
         for dim in DIMENSIONS * sweeps:
             present = F.sum("weight").over(Window.partitionBy(dim))
-            cells = cells.withColumn("weight", F.col("weight") * F.col(f"{dim}_share") / present)
+            weight = F.col("weight") * F.col(f"{dim}_share") * amount / F.greatest(present, F.lit(1e-300))
+            cells = cells.withColumn("weight", F.least(weight, F.col("tokens")) if bounded else weight)
         cells = rounds.save(cells)
         # The last dimension fits exactly, so the first one shows what is left.
-        off = cells.groupBy(DIMENSIONS[0]).agg(
-            F.abs(F.sum("weight") - F.first(f"{DIMENSIONS[0]}_share")).alias("off")).agg(F.max("off")).first()[0]
-        if (off or 0.0) <= tolerance:
+        off = reached(cells, amount).agg(F.max(F.abs(F.col("share") - F.col("target")))).first()[0] or 0.0
+        if off <= tolerance or (before is not None and before - off < tolerance):
             break
-    scaling = F.col("weight") / F.col("tokens")
-    return cells.select(*DIMENSIONS, F.least(scaling * factor(cells, keep), F.lit(1.0)).alias("probability"))
+        before = off
+    return cells
+
+
+def reached(cells: DataFrame, amount: float | None = None) -> DataFrame:
+    """Per dimension and value of fitted cells: its target share of all kept tokens, and the share reached."""
+    total = amount or cells.agg(F.sum("weight")).first()[0] or 1.0
+    parts = [cells.groupBy(F.lit(dim).alias("dimension"), F.col(dim).alias("value")).agg(
+        F.first(f"{dim}_share").alias("target"), (F.sum("weight") / total).alias("share")) for dim in DIMENSIONS]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def factor(cells: DataFrame, keep: float) -> float:
-    """What turns scalings into probabilities, cut off at 1, that keep the share `keep` of all tokens or more."""
-    scaling = F.col("weight") / F.col("tokens")
-    most, weight, tokens = cells.agg(F.max(scaling), F.sum("weight"), F.sum("tokens")).first()
+def mix(docs: DataFrame, power: float = 0.7, targets: dict[str, dict[str, float]] | None = None, tolerance: float = 1e-6,
+        sweeps: int = 8, max_turns: int = 12, keep: float = 0.5) -> DataFrame:
+    """Per combination of source, lang and topic: tokens, weight (the tokens to keep) and the target shares.
+
+    `targets` gives shares of all tokens for some values of a dimension, as in
+    {"source": {"web": 0.2}}. Every other value's target is its share of
+    tokens to the given `power`, which lifts small ones; 1 leaves the mix as it
+    is. Fitting ends when all shares are within `tolerance` of their targets,
+    or come no nearer.
+
+    At least the share `keep` of all tokens is kept. Where that leaves a value
+    with fewer tokens than its target needs, all its documents are kept and it
+    falls short; `reached` tells by how much. Targets that contradict each
+    other (a topic known in one language only) show there too.
+    """
+    if not 0 <= keep <= 1:
+        raise ValueError(f"keep must be a share from 0 to 1: {keep}")
+    cells = keyed(docs).groupBy(*DIMENSIONS).agg(F.greatest(F.sum("tokens"), F.lit(1.0)).alias("tokens"))
+    cells = storage.materialize(cells, "mixing")
+    for dim in DIMENSIONS:
+        cells = cells.join(shares(cells, dim, power, (targets or {}).get(dim, {})), dim)
+    cells = storage.materialize(cells.withColumn("weight", F.col("tokens")), "mixing")
+    cells = fitted(cells, 1.0, False, tolerance, sweeps, max_turns)
+    most, weight, tokens = cells.agg(F.max(F.col("weight") / F.col("tokens")), F.sum("weight"), F.sum("tokens")).first()
     if not most:
-        return 1.0
+        return cells
     if weight / most >= keep * tokens:
-        return 1 / most
-    found, whole = keep * tokens / weight, 0
-    while True:  # every turn keeps more combinations whole
-        over = scaling * found >= 1
-        count, full, rest = cells.agg(
-            F.count_if(over), F.sum(F.when(over, F.col("tokens"))), F.sum(F.when(~over, F.col("weight")))).first()
-        if count <= whole or not rest:
-            return found
-        found, whole = max(found, (keep * tokens - full) / rest), count
+        return cells.withColumn("weight", F.col("weight") / most)
+    start = cells.withColumn("weight", F.least(F.col("weight") * (keep * tokens / weight), F.col("tokens")))
+    return fitted(start, keep * tokens, True, tolerance, sweeps, max_turns)
 
 
 def weighted(docs: DataFrame, seed: int = 13, **fitting) -> DataFrame:
@@ -103,5 +125,6 @@ def weighted(docs: DataFrame, seed: int = 13, **fitting) -> DataFrame:
     stay in `doc`. A null text has no tokens.
     """
     draw = F.pmod(F.xxhash64(F.col("doc.doc_id"), F.lit(seed)), F.lit(2**40)) / F.lit(float(2**40))
-    return keyed(docs).join(probabilities(docs, **fitting), list(DIMENSIONS)).select(
+    chances = mix(docs, **fitting).select(*DIMENSIONS, F.least(F.col("weight") / F.col("tokens"), F.lit(1.0)).alias("probability"))
+    return keyed(docs).join(chances, list(DIMENSIONS)).select(
         "doc", *DIMENSIONS, F.col("tokens").cast("long"), "probability", (draw < F.col("probability")).alias("kept"))

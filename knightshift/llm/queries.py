@@ -22,6 +22,8 @@ from knightshift.llm.text import held_out
 
 #: From this probability on, a document counts as good.
 GOOD = 0.3
+#: Part of all tokens that a mix keeps at least; the more it keeps, the more scarce texts fall short of their targets.
+KEPT_TOKENS = 0.4
 URL_RULES = {
     "org/": url_filter.ALLOW,
     "example.org/es/": url_filter.BLOCK,
@@ -48,7 +50,7 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's sampling probability for a corpus with balanced sources, languages and topics."""
-    return mixing.weighted(table(spark, folder, "documents")).select(
+    return mixing.weighted(table(spark, folder, "documents"), keep=KEPT_TOKENS).select(
         "doc.doc_id", "source", "lang", "topic", "tokens", "probability", "kept")
 
 

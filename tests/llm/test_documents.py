@@ -123,6 +123,23 @@ def test_a_tiny_source_leaves_the_rest_of_the_mix(clashing):
     assert sum(r["tokens"] * r["probability"] for r in rows) >= 0.499 * sum(r["tokens"] for r in rows)
 
 
+def test_mixing_to_stated_shares(spark):
+    """Scarce combinations are kept whole, and others make up for them."""
+    kinds = [("web", "en", "a", 700), ("web", "de", "b", 100), ("books", "en", "b", 40), ("books", "de", "a", 60), ("books", "en", "a", 50), ("web", "en", "b", 50)]
+    rows = [(i, "w " * 10, lang, source, topic) for i, (source, lang, topic) in enumerate(k[:3] for k in kinds for _ in range(k[3]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, topic string")
+    cells = mixing.mix(docs, targets={"source": {"books": 0.3}, "lang": {"en": 0.7, "de": 0.3}}, keep=0.45)
+    found = {(r["dimension"], r["value"]): r for r in mixing.reached(cells).collect()}
+    assert all(r["share"] == pytest.approx(r["target"], abs=1e-3) for r in found.values())
+    assert found["source", "books"]["target"] == 0.3 and found["lang", "de"]["target"] == pytest.approx(0.3)
+    assert cells.where("weight > tokens * 1.000001").count() == 0
+    short = {(r["dimension"], r["value"]): r for r in mixing.reached(mixing.mix(docs, targets={"source": {"books": 0.6}}, keep=0.5)).collect()}
+    assert short["source", "books"]["share"] < 0.4  # 150 of the 500 documents to keep are all there are
+    for bad in ({"none": 0.1}, {"web": 0.8, "books": 0.3}, {"web": 0.5, "books": 0.1}):
+        with pytest.raises(ValueError, match="source"):
+            mixing.mix(docs, targets={"source": bad})
+
+
 def test_mixing_takes_odd_rows(clashing):
     assert mixing.weighted(clashing).count() == 66
     assert mixing.weighted(clashing.where("false")).count() == 0
