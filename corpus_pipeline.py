@@ -41,7 +41,7 @@ def no_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A sample whose sources, languages and topics are nearer to balance."""
-    return mixing.weighted(docs).where("kept").select("doc.*")
+    return mixing.weighted(docs, keep=queries.KEPT_TOKENS).where("kept").select("doc.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
