@@ -111,11 +111,11 @@ def games_from_records(records: DataFrame) -> DataFrame:
     return latest_per_site(parse_records(records)).select(*schemas.GAME_COLUMNS)
 
 
-def quarantine(parsed: DataFrame) -> DataFrame:
-    """Invalid records, each once, with the reasons they fail."""
+def quarantine(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Invalid records, each once, with the reasons they fail and the columns `keep`."""
     return (
         parsed.where(~F.col("valid"))
-        .select("record_id", "archive", "fetched_at", "reasons")
+        .select("record_id", "archive", "fetched_at", "reasons", *keep)
         .transform(lambda df: one_row_per(df, "record_id"))
     )
 

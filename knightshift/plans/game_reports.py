@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from knightshift.operators import activity as V
 from knightshift.operators import approx as X
+from knightshift.operators import captures as T
 from knightshift.operators import catalog as C
 from knightshift.operators import explorer as E
+from knightshift.operators import form as W
 from knightshift.operators import games as G
 from knightshift.operators import graph as N
 from knightshift.operators import players as P
@@ -21,6 +23,7 @@ from knightshift.operators import similarity as M
 from knightshift.operators import styles as Y
 from knightshift.operators import stats as S
 from knightshift.operators import streaks as K
+from knightshift.operators import tournaments as U
 from knightshift.sources.records import read_table
 
 
@@ -300,3 +303,18 @@ def player_streaks(spark: SparkSession, folder: str) -> DataFrame:
 def wins_to_champion(spark: SparkSession, folder: str) -> DataFrame:
     """Every player's shortest chain of wins up to the highest-rated player."""
     return N.win_chains(games_of(spark, folder))
+
+
+def captured_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each side's pieces capture each kind of piece."""
+    return T.captured_pieces(games_of(spark, folder))
+
+
+def next_game_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Score right after a win, a draw or a loss, against what the ratings predict."""
+    return W.next_game_scores(games_of(spark, folder))
+
+
+def tournament_standings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every tournament's final standings."""
+    return U.standings(games_of(spark, folder))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from knightshift import schemas, storage
-from knightshift.operators import export
+from knightshift.operators import export, recap
 from knightshift.operators import reports as R
 from knightshift.plans.game_reports import games_of
 from knightshift.plans.jobs import OPENINGS_CSV_HEADER
@@ -92,3 +92,11 @@ def export_pgn_job(spark: SparkSession, folder: str, out: str = None) -> DataFra
     # The writer ends every row with a line feed, which is the text's own last one.
     texts.select(F.expr("left(pgn, length(pgn) - 1)").alias("value")).write.mode("overwrite").text(out)
     return texts
+
+
+def year_recap_job(spark: SparkSession, folder: str, out: str = None, year: int = 2024) -> DataFrame:
+    """Every player's year in review, saved as JSON under `out`, one object per line; earlier files there are replaced."""
+    out = out or storage.output_dir(spark, "year_recap_job", folder)
+    report = recap.year_recap(games_of(spark, folder), year)
+    report.write.mode("overwrite").option("ignoreNullFields", "false").json(out)
+    return spark.read.schema(report.schema).json(out)

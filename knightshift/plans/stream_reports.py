@@ -87,3 +87,10 @@ def stream_ingest_audit(spark: SparkSession, folder: str, out: str = None, **str
     """Per export file: delivered rows, records, invalid records and repeated games."""
     out = out or storage.output_dir(spark, "stream_ingest_audit", folder)
     return A.ingest_audit(ingest_stream(spark, folder, out, **stream).parts())
+
+
+def stream_quarantine(spark: SparkSession, folder: str, out: str = None, **stream) -> DataFrame:
+    """Every invalid record once, with its reasons and its untouched text, from the quarantine kept beside the games."""
+    out = out or storage.output_dir(spark, "stream_quarantine", folder)
+    return ingest_stream(spark, folder, out, **stream).quarantine().select(
+        "record_id", "archive", "byte_offset", "fetched_at", "reasons", "value")

@@ -30,12 +30,14 @@ from pyspark.sql.types import StructType
 from knightshift import schemas
 from knightshift.operators import games as G
 
-# Columns kept for every parsed record in a part.
+# Columns kept for every parsed record in a part; `value`, the record's text, only for invalid ones.
 PART_COLUMNS = (
     ["record_id", "archive", "byte_offset", "fetched_at"]
     + schemas.GAME_COLUMNS
-    + ["movetext_result", "valid", "reasons"]
+    + ["movetext_result", "valid", "reasons", "value"]
 )
+# What the quarantine holds besides the reasons, so that a record can be repaired and delivered again.
+ORIGINAL = ("byte_offset", "value")
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -61,11 +63,17 @@ def committed_folders(spark: SparkSession, root: str) -> list:
     return sorted(status.getPath().getParent().toString() for status in fs.globStatus(p) or [])
 
 
+def parsed_part(records: DataFrame) -> DataFrame:
+    """The rows of a part from export records."""
+    parsed = G.parse_records(records.select(*schemas.RECORDS.fieldNames(), F.col("value").alias("_original")))
+    return parsed.withColumn("value", F.when(~F.col("valid"), F.col("_original"))).select(*PART_COLUMNS)
+
+
 @cache
 def part_schema(spark: SparkSession) -> StructType:
     """Schema of a part; worked out once per session, since it takes planning a whole parse."""
     empty = spark.createDataFrame([], schemas.RECORDS)
-    return G.parse_records(empty).select(*PART_COLUMNS).schema
+    return parsed_part(empty).schema
 
 
 class GameStore:
@@ -91,11 +99,10 @@ class GameStore:
         """
         new = not self.has_batch(batch_id)
         if new:
-            parsed = G.parse_records(records.select(*schemas.RECORDS.fieldNames()))
-            parsed.select(*PART_COLUMNS).write.mode("overwrite").parquet(self.part_path(batch_id))
+            parsed_part(records).write.mode("overwrite").parquet(self.part_path(batch_id))
         held = f"{self.root}/quarantine/batch={batch_id}"
         if not is_committed(self.spark, held):
-            bad = G.quarantine(self.parts([batch_id]))
+            bad = G.quarantine(self.parts([batch_id]), ORIGINAL)
             if known := committed_folders(self.spark, f"{self.root}/quarantine"):
                 bad = bad.join(self.spark.read.parquet(*known).select("record_id"), "record_id", "left_anti")
             bad.write.mode("overwrite").parquet(held)
@@ -175,6 +182,6 @@ class GameStore:
         return G.to_pgn_columns(self.games())
 
     def quarantine(self) -> DataFrame:
-        """The written quarantine: invalid records, each once, with the rules they break."""
+        """The written quarantine: invalid records, each once, with the rules they break and their untouched text."""
         known = committed_folders(self.spark, f"{self.root}/quarantine")
-        return self.spark.read.parquet(*known) if known else G.quarantine(self.parts())
+        return self.spark.read.parquet(*known) if known else G.quarantine(self.parts(), ORIGINAL)

@@ -1,6 +1,8 @@
 """Clock and evaluation reports against a brute-force Python reading of the comments."""
 
 import os
+import re
+from collections import defaultdict
 
 import pytest
 
@@ -39,7 +41,7 @@ def test_comment_words_are_no_moves(spark):
 def case(request, spark):
     path = os.path.join(data_root(), request.param)
     games = G.latest_per_site(G.parse_records(jobs.records_of(spark, path), annotated=True))
-    return games.select("site", "annotated", "notations"), latest_bodies(spark, path)
+    return games.drop("movetext_result"), latest_bodies(spark, path)
 
 
 def test_annotated_main_line_keeps_the_moves(case):
@@ -79,3 +81,46 @@ def test_eval_swings(case):
                 want[(site, i)] = ("White" if i % 2 == 0 else "Black", float(before), float(after), float(drop))
     got = {(r["site"], r["ply"]): tuple(r)[2:] for r in N.eval_swings(games).collect()}
     assert got == want
+
+
+def test_thinking_times(case):
+    games, expected = case
+    controls = {r["site"]: r["time_control"] for r in games.select("site", "time_control").collect()}
+    spent = defaultdict(list)
+    for site, moves in expected.items():
+        control = controls[site]
+        if not control or not re.fullmatch("[0-9]+[+][0-9]+", control):
+            continue
+        clocks = [B.clocks(c) for _, c in moves]
+        for i in range(2, len(clocks)):
+            if clocks[i] is not None and clocks[i - 2] is not None:
+                spent[control, i // 2 + 1].append(clocks[i - 2] - clocks[i] + int(control.split("+")[1]))
+    got = {(r["time_control"], r["move_number"]): (r["moves"], r["mean_seconds"]) for r in N.thinking_times(games).collect()}
+    assert got == {key: (len(times), pytest.approx(sum(times) / len(times))) for key, times in spent.items()}
+
+
+def test_centipawn_loss(case):
+    games, expected = case
+    players = {r["site"]: r for r in games.select("site", "white", "black", "white_elo", "black_elo").collect()}
+    losses = defaultdict(list)
+    for site, moves in expected.items():
+        evals = [B.evaluation(c) for _, c in moves]
+        evals = [None if e is None else max(-1000, min(1000, 100 * float(e))) for e in evals]
+        for i in range(1, len(evals)):
+            if evals[i] is not None and evals[i - 1] is not None:
+                loss = evals[i - 1] - evals[i] if i % 2 == 0 else evals[i] - evals[i - 1]
+                losses[site, "Black" if i % 2 else "White"].append(max(0, loss))
+    got = {(r["site"], r["side"]): tuple(r)[2:] for r in N.centipawn_loss(games).collect()}
+    assert got == {(site, side): (players[site][side.lower()], players[site][f"{side.lower()}_elo"], len(found), pytest.approx(sum(found) / len(found)))
+                   for (site, side), found in losses.items()}
+
+
+def test_times_and_losses_of_one_game(spark):
+    # A made-up game: a variation with its own notes, an increment of two seconds, a mate found and missed.
+    moves = ("1. e4 { [%clk 0:01:00] [%eval 0.3] } e5 { [%clk 0:01:00] [%eval #4] } 2. Nf3 { [%clk 0:00:50] [%eval -0.5] } "
+             "(2. d4 { [%clk 0:00:01] [%eval 9] }) 2... Nc6 { [%clk 0:01:01] [%eval -1] } 3. Bb5 { [%clk 0:00:52] } a6 1-0")
+    head = '[Event "x"]\n[Site "https://example.org/abc"]\n[White "ann"]\n[WhiteElo "1500"]\n[TimeControl "60+2"]\n'
+    games = G.parse_records(spark.createDataFrame([(1, "f", 0, None, f"{head}\n{moves}\n\n")], schemas.RECORDS), annotated=True)
+    assert {tuple(r) for r in N.thinking_times(games).collect()} == {("60+2", 2, 2, 6.5), ("60+2", 3, 1, 0.0)}
+    assert {tuple(r) for r in N.centipawn_loss(games).collect()} == {
+        ("abc", "White", "ann", 1500, 1, 1050.0), ("abc", "Black", None, None, 2, 485.0)}

@@ -235,3 +235,18 @@ def test_plies_report_replaces_a_refetched_game(spark, tmp_path):
         report.update(batch_id)
     got = {tuple(r) for r in report.latest(aggregates.PLIES).collect()}
     assert got == {(1, 1, 0, 0), (3, 0, 0, 1)}
+
+
+def test_quarantine_keeps_the_text_once(spark, tmp_path):
+    # Made-up records: cut off in the Site tag, without a result, without both, and a whole one; some are delivered twice.
+    texts = ['\ufeff[Event "x"]\r\n[Site "https://example.org/a', '[Site "https://example.org/b"]\r\n\r\n1. e4 { 1-0 }',
+             "", '[Site "https://example.org/c"]\n\n1. e4 1-0\n\n', None]
+    rows = [(i, "export", 100 * i, None, text) for i, text in enumerate(texts)]
+    source, out = str(tmp_path / "records"), str(tmp_path / "store")
+    for batch in (rows[:2], rows[1:4], rows):
+        spark.createDataFrame(batch, schemas.RECORDS).coalesce(1).write.mode("append").parquet(source)
+        held = stream_reports.stream_quarantine(spark, source, out, files_per_batch=1, pattern="*.parquet")
+    reasons = {0: ["no_site", "no_result"], 1: ["no_result"], 2: ["no_site", "no_result"], 4: ["no_site", "no_result"]}
+    assert sorted(tuple(r) for r in held.collect()) == [
+        (i, "export", 100 * i, None, found, texts[i]) for i, found in reasons.items()]
+    assert [r["site"] for r in GameStore(spark, out).games().collect()] == ["c"]
