@@ -16,6 +16,7 @@ from knightshift.operators import explorer as E
 from knightshift.operators import form as W
 from knightshift.operators import games as G
 from knightshift.operators import graph as N
+from knightshift.operators import novelties as L
 from knightshift.operators import players as P
 from knightshift.operators import outcomes as O
 from knightshift.operators import reports as R
@@ -318,3 +319,8 @@ def next_game_score(spark: SparkSession, folder: str) -> DataFrame:
 def tournament_standings(spark: SparkSession, folder: str) -> DataFrame:
     """Every tournament's final standings."""
     return U.standings(games_of(spark, folder))
+
+
+def game_novelties(spark: SparkSession, folder: str) -> DataFrame:
+    """The move with which each game left everything played before, and the game it followed until then."""
+    return L.novelties(games_of(spark, folder))

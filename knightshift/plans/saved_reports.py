@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from knightshift import schemas, storage
-from knightshift.operators import export, recap
+from knightshift.operators import erasure, export, recap
 from knightshift.operators import reports as R
-from knightshift.plans.game_reports import games_of
-from knightshift.plans.jobs import OPENINGS_CSV_HEADER
+from knightshift.plans.game_reports import games_of, players_of
+from knightshift.plans.jobs import OPENINGS_CSV_HEADER, records_of
+from knightshift.sources import pgn_files
 from knightshift.sources import reports as W
 
 # Columns of the games table that the partitioned write shows back.
@@ -100,3 +101,17 @@ def year_recap_job(spark: SparkSession, folder: str, out: str = None, year: int
     report = recap.year_recap(games_of(spark, folder), year)
     report.write.mode("overwrite").option("ignoreNullFields", "false").json(out)
     return spark.read.schema(report.schema).json(out)
+
+
+def erase_accounts_job(spark: SparkSession, folder: str, out: str = None) -> DataFrame:
+    """The export files written anew under `out/files`, without the names of closed accounts; earlier files are replaced.
+
+    Returns the new records, also saved under `out/records`, each with the number of names removed.
+    """
+    out = out or storage.output_dir(spark, "erase_accounts_job", folder)
+    closed = players_of(spark, folder).where("disabled").select(F.col("username").alias("name"))
+    records = pgn_files.placed(erasure.without_names(records_of(spark, folder), closed))
+    records.select("record_id", "archive", "byte_offset", "value", "names_removed").write.mode("overwrite").parquet(f"{out}/records")
+    saved = spark.read.parquet(f"{out}/records")
+    pgn_files.write_files(saved, f"{out}/files")
+    return saved

@@ -4,7 +4,7 @@ import datetime
 from collections import Counter
 
 from knightshift import schemas
-from knightshift.operators import explorer, export, graph, streaks
+from knightshift.operators import explorer, export, graph, novelties, streaks
 from knightshift.operators import games as G
 
 GAMES = ("site string, event string, white string, black string, result string, utc_date string, utc_time string, white_elo long, "
@@ -31,6 +31,20 @@ def test_lines_have_no_depth_limit(spark):
     assert explorer.shared_lines(games_of(spark, {"notations": []})).count() == 0
 
 
+def test_novelties_follow_the_latest_earlier_game(spark):
+    long = [f"m{i}" for i in range(150)]
+    moves = [["e4", "e5"], ["e4+", "e5!", "Nf3"], ["e4", "c5"], long, [*long[:149], "x"], long, ["d4"], ["e4", "e5", "Nf3"], [], None, ["E4"]]
+    played = [{"notations": m, "utc_date": "2024.01.01", "utc_time": f"{i // 2:02d}:00:00"} for i, m in enumerate(moves)]
+    played.append({"notations": ["e4", "e5", "a3"], "utc_date": "2023.12.31", "utc_time": "23:59:59"})
+    expected = {
+        ("s00011", 0, "e4", None), ("s00000", 2, None, "s00011"), ("s00001", 2, "Nf3", "s00000"), ("s00002", 1, "c5", "s00001"),
+        ("s00003", 0, "m0", None), ("s00004", 149, "x", "s00003"), ("s00005", 150, None, "s00003"), ("s00006", 0, "d4", None),
+        ("s00007", 3, None, "s00001"), ("s00010", 0, "E4", None)}
+    for crowded in (1, 1_000_000):
+        assert {tuple(r) for r in novelties.novelties(games_of(spark, *played), crowded=crowded).collect()} == expected
+    assert novelties.novelties(games_of(spark, {"notations": []})).count() == 0
+
+
 def test_streaks_run_over_midnight(spark):
     def game(day, hour, result, white="ann", black="bob", **more):
         return {"utc_date": f"2024.01.{day:02d}", "utc_time": f"{hour:02d}:00:00", "result": result, "white": white, "black": black, **more}
