@@ -2,8 +2,8 @@
 
 A player's repertoire is the share of their games in each opening family
 (the opening name before any `: variation`), counted separately as White
-and as Black, over the most played families and all others together. Shares are aggregated per
-player before anything else, so a busy account is one row; the vectors are
+and as Black, over all families. Games are counted per player and family
+before anything else, so a busy account is a few rows; the vectors are
 clustered with Spark's distributed k-means.
 """
 
@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from knightshift.operators import players as P
 
-FAMILIES = 40
 CLUSTERS = 8
 SEED = 7
 
@@ -24,31 +23,26 @@ def opening_family(opening: F.Column) -> F.Column:
     return F.trim(F.substring_index(opening, ":", 1))
 
 
-def repertoires(games: DataFrame, families: int = FAMILIES) -> DataFrame:
-    """Per player with a named opening: games and a vector of family shares by colour."""
-    sides = P.sides(games).where(F.col("opening").isNotNull() & (F.col("opening") != "?")).select(
-        "player", "color", opening_family(F.col("opening")).alias("family")
-    )
-    # The most played families: one small aggregate, at most `families` names to the driver.
-    top = [
-        r[0]
-        for r in sides.groupBy("family").count().orderBy(F.desc("count"), "family").limit(families).collect()
-    ]
-    slots = [(color, fam) for color in ("white", "black") for fam in top]
-    known = F.col("family").isin(top)
-    chosen = [(F.col("color") == c) & (F.col("family") == f) for c, f in slots]
-    chosen += [(F.col("color") == c) & ~known for c in ("white", "black")]
-    counts = sides.groupBy("player").agg(
-        F.count("*").alias("games"),
-        *[F.count_if(slot).alias(f"_{i}") for i, slot in enumerate(chosen)],
-    )
-    shares = F.array(*[F.col(f"_{i}") / F.col("games") for i in range(len(chosen))])
+def repertoires(games: DataFrame) -> DataFrame:
+    """Per player with a named opening: games and a vector of family shares by colour, in the order of colour and family.
+
+    The vector has a place for every family that is played. Their names go
+    through the driver; openings are named from a fixed catalog of a few hundred.
+    """
+    slot = F.concat_ws(" ", "color", opening_family(F.col("opening")))
+    played = P.sides(games).where(F.col("opening").isNotNull() & (F.col("opening") != "?")).groupBy(
+        "player", slot.alias("slot")).agg(F.count("*").alias("n"))
+    slots = [r["slot"] for r in played.select("slot").distinct().orderBy("slot").collect()]
+    counts = played.groupBy("player").agg(
+        F.sum("n").alias("games"), F.map_from_entries(F.collect_list(F.struct("slot", "n"))).alias("by_slot"))
+    places = F.array(*map(F.lit, slots)).cast("array<string>")
+    shares = F.transform(places, lambda s: F.coalesce(F.try_element_at("by_slot", s), F.lit(0)) / F.col("games"))
     return counts.select("player", "games", array_to_vector(shares).alias("features"))
 
 
-def repertoire_clusters(games: DataFrame, k: int = CLUSTERS, seed: int = SEED, families: int = FAMILIES) -> DataFrame:
+def repertoire_clusters(games: DataFrame, k: int = CLUSTERS, seed: int = SEED) -> DataFrame:
     """Per player: cluster id (k-means over repertoire vectors), games, and the player's top family."""
-    vectors = repertoires(games, families)
+    vectors = repertoires(games)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vectors)
     clustered = model.transform(vectors).select("player", "games", F.col("cluster").cast("int"))
     favourite = (

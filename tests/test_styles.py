@@ -12,16 +12,19 @@ from tests.conftest import data_root
 
 def test_repertoire_shares_are_exact(spark):
     df = games_of(spark, os.path.join(data_root(), "sf0.01"))
-    vectors = {r["player"]: r for r in Y.repertoires(df, families=5).collect()}
-    games = Counter()
+    vectors = {r["player"]: r for r in Y.repertoires(df).collect()}
+    games, slots = Counter(), Counter()
     for g in df.collect():
         if g["opening"] is not None and g["opening"] != "?":
             games[g["white"]] += 1
             games[g["black"]] += 1
+            for side in ("white", "black"):
+                slots[g[side], side, g["opening"].split(":")[0].strip()] += 1
+    places = sorted({slot[1:] for slot in slots})
     assert set(vectors) == {p for p in games}
     for p, r in vectors.items():
         assert r["games"] == games[p]
-        assert abs(sum(r["features"].toArray()) - 1) < 1e-9
+        assert list(r["features"].toArray()) == [slots[p, *place] / games[p] for place in places]
 
 
 def test_planted_styles_split(spark):
