@@ -12,6 +12,8 @@ execution splits its partition (skew join) while the per-player side stays
 one row per key.
 """
 
+import math
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -207,84 +209,86 @@ def pair_results(games: DataFrame) -> DataFrame:
     )
 
 
-def _mm_step(pairs: DataFrame, players: DataFrame, theta: DataFrame, rounds) -> DataFrame:
-    """One minorize-maximize update of log-strengths `t`, written as a round."""
-    mine = theta.select(F.col("player").alias("a"), F.exp("t").alias("pa"))
-    theirs = theta.select(F.col("player").alias("b"), F.exp("t").alias("pb"))
-    denominators = (
-        pairs.join(mine, "a").join(theirs, "b")
-        .groupBy(F.col("a").alias("player"))
-        .agg(F.sum(F.col("n") / (F.col("pa") + F.col("pb"))).alias("d"))
-    )
-    reference = F.lit(1.0) / (F.exp("t") + F.lit(1.0))
-    updated = players.join(theta, "player").join(denominators, "player", "left").select(
-        "player", F.log(F.col("wins") / (F.coalesce("d", F.lit(0.0)) + reference)).alias("t")
+def _expected(pairs: DataFrame, strengths: DataFrame) -> DataFrame:
+    """Per ordered pair (a, b): a's expected score against b, and by how much it grows with a's log-strength `t`."""
+    wins = 1 / (1 + F.exp(F.col("tb") - F.col("ta")))
+    return (
+        pairs.join(strengths.select(F.col("player").alias("a"), F.col("t").alias("ta")), "a")
+        .join(strengths.select(F.col("player").alias("b"), F.col("t").alias("tb")), "b")
+        .select("a", "b", (F.col("n") * wins).alias("expected"), (F.col("n") * wins * (1 - wins)).alias("growth"))
     )
-    return rounds.save(updated)
+
+
+def _newton_step(pairs: DataFrame, strengths: DataFrame, rounds, tol: float) -> DataFrame:
+    """`strengths` (player, games, score, t) plus `step`, the change of `t` that evens out expected and observed scores.
+
+    The scores are taken as linear in the log-strengths, and the equations
+    solved with conjugate gradients, scaled by each player's own growth. A
+    pass joins the pairs with the current direction once. The first steps
+    are solved roughly, later ones as closely as they are near the end.
+    """
+    links = storage.materialize(_expected(pairs, strengths), "bradley_terry_links")
+    sums = links.groupBy(F.col("a").alias("player")).agg(F.sum("expected").alias("expected"), F.sum("growth").alias("growth"))
+    even = 1 / (1 + F.exp(-F.col("t")))  # the score expected against the reference player
+    own = ["player", "games", "score", "t"]
+    state = rounds.save(
+        strengths.join(sums, "player", "left")
+        .select(*own, (F.coalesce("growth", F.lit(0.0)) + even * (1 - even)).alias("own"), F.lit(0.0).alias("step"),
+                (F.col("score") + 0.5 - F.coalesce("expected", F.lit(0.0)) - even).alias("rest"))
+        .withColumn("way", F.col("rest") / F.col("own")))
+    rest, largest, least = state.agg(F.sum(F.col("rest") * F.col("way")), F.max(F.abs("way")), F.min("own")).first()
+    enough = max(rest * min(0.3, 3 * largest) ** 2, (tol / 10) ** 2 * least) if rest else 0.0
+    while rest:
+        others = links.join(state.select(F.col("player").alias("b"), "way"), "b").groupBy(F.col("a").alias("player")).agg(
+            F.sum(F.col("growth") * F.col("way")).alias("others"))
+        state = rounds.save(state.join(others, "player", "left").withColumn(
+            "gain", F.col("own") * F.col("way") - F.coalesce("others", F.lit(0.0))).drop("others"))
+        gain, cross, square = state.agg(
+            F.sum(F.col("way") * F.col("gain")), F.sum(F.col("rest") * F.col("gain") / F.col("own")),
+            F.sum(F.col("gain") * F.col("gain") / F.col("own"))).first()
+        far = rest / gain
+        left = max(rest - 2 * far * cross + far * far * square, 0.0)
+        step, remaining = F.col("step") + far * F.col("way"), F.col("rest") - far * F.col("gain")
+        state = state.select(*own, "own", step.alias("step"), remaining.alias("rest"),
+                             (remaining / F.col("own") + left / rest * F.col("way")).alias("way"))
+        rest = left if left > enough else 0.0
+    return state.select(*own, "step")
 
 
 def bradley_terry(games: DataFrame, tol: float = 1e-8, max_cycles: int = 300) -> DataFrame:
     """Per player: a strength p such that p_a / (p_a + p_b) is the expected score of a against b.
 
-    Fitted by maximum likelihood with the minorize-maximize update
-    p_a <- W_a / sum_b n_ab / (p_a + p_b), a draw counting half a win. Every
-    player also gets one drawn game against a fixed reference player of
-    strength 1: this keeps players without wins or losses finite and fixes
-    the scale, so strengths of separate communities are comparable. Plain
-    updates converge slowly when strengths spread widely, so they are
-    accelerated with SQUAREM (Varadhan and Roland, 2008): two updates give a
-    direction and a step length (two sums over players), one extrapolated
-    point is taken and one more update stabilizes it. Cycles stop when no
-    log-strength moves by more than `tol`. `rating` puts p on the Elo scale
-    (1500 at the reference strength).
+    Fitted by maximum likelihood, a draw counting half a win. Every player
+    also gets one drawn game against a fixed reference player of strength 1:
+    this keeps players without wins or losses finite and fixes the scale, so
+    strengths of separate communities are comparable. Newton's method starts
+    from each player's own share of points. Its steps are shortened by how
+    far apart they move two players, so each one improves the likelihood
+    (Bach, 2010), and ends when no log-strength moves by more than `tol`.
+    `rating` puts p on the Elo scale (1500 at the reference strength).
     """
-    pairs = pair_results(games).persist(StorageLevel.MEMORY_AND_DISK)
-    # A cycle reads the start point after writing four rounds, so five stay.
-    rounds = storage.Rounds(games.sparkSession, "bradley_terry", keep=5)
-    totals = pairs.groupBy(F.col("a").alias("player")).agg(
-        F.sum("n").alias("games"), F.sum("score").alias("score")
-    )
+    pairs = storage.materialize(pair_results(games), "bradley_terry_pairs")
+    # A pass reads the table before it, and the first of a step the strengths that the last one left.
+    rounds = storage.Rounds(games.sparkSession, "bradley_terry", keep=2)
+    totals = pairs.groupBy(F.col("a").alias("player")).agg(F.sum("n").alias("games"), F.sum("score").alias("score"))
     players = vertices(games).join(totals, "player", "left").select(
-        "player",
-        F.coalesce("games", F.lit(0.0)).alias("games"),
-        (F.coalesce("score", F.lit(0.0)) + F.lit(0.5)).alias("wins"),
-    )
-    players = players.persist(StorageLevel.MEMORY_AND_DISK)
-    theta = rounds.save(players.select("player", F.lit(0.0).alias("t")))
+        "player", F.coalesce("games", F.lit(0.0)).alias("games"), F.coalesce("score", F.lit(0.0)).alias("score"))
+    strengths = rounds.save(players.withColumn(
+        "t", F.log((F.col("score") + 0.5) / (F.col("games") - F.col("score") + 0.5))))
     for _ in range(max_cycles):
-        t1 = _mm_step(pairs, players, theta, rounds)
-        t2 = _mm_step(pairs, players, t1, rounds)
-        three = (
-            theta.withColumnRenamed("t", "t0")
-            .join(t1.withColumnRenamed("t", "t1"), "player")
-            .join(t2.withColumnRenamed("t", "t2"), "player")
-            .select("player", "t0", (F.col("t1") - F.col("t0")).alias("r"),
-                    (F.col("t2") - 2 * F.col("t1") + F.col("t0")).alias("v"))
-        )
-        norm_r, norm_v = three.agg(
-            F.sqrt(F.sum(F.col("r") * F.col("r"))), F.sqrt(F.sum(F.col("v") * F.col("v")))
-        ).first()
-        if not norm_v:
-            theta = t2
-            break
-        alpha = min(-norm_r / norm_v, -1.0)
-        jumped = rounds.save(three.select(
-            "player", (F.col("t0") - 2 * alpha * F.col("r") + alpha * alpha * F.col("v")).alias("t")
-        ))
-        settled = _mm_step(pairs, players, jumped, rounds)
-        change = settled.withColumnRenamed("t", "t_new").join(theta, "player").agg(
-            F.max(F.abs(F.col("t_new") - F.col("t")))
-        ).first()[0]
-        theta = settled
-        if change is None or change < tol:
+        moved = _newton_step(pairs, strengths, rounds, tol)
+        up, down = moved.agg(F.max("step"), F.min("step")).first()
+        spread = max(up or 0.0, 0.0) - min(down or 0.0, 0.0)
+        share = math.log1p(spread) / spread if spread else 1.0
+        strengths = rounds.save(moved.select("player", "games", "score", (F.col("t") + share * F.col("step")).alias("t")))
+        if spread < tol:
             break
     else:
         raise RuntimeError(f"strengths not settled after {max_cycles} cycles")
-    pairs.unpersist()
-    return players.join(theta, "player").select(
+    return strengths.select(
         "player",
         F.col("games").cast("bigint").alias("games"),
-        (F.col("wins") - F.lit(0.5)).alias("score"),
+        "score",
         F.exp("t").alias("strength"),
         (F.lit(1500.0) + F.lit(400.0 / 2.302585092994046) * F.col("t")).alias("rating"),
     )

@@ -73,7 +73,7 @@ class Rounds:
     def save(self, df: DataFrame) -> DataFrame:
         path = f"{self.root}/round-{self.count:06d}"
         df.write.parquet(path)
-        saved = self.spark.read.parquet(path)
+        saved = self.spark.read.schema(df.schema).parquet(path)  # stated, so no job looks for it
         self.kept.append(path)
         while len(self.kept) > self.keep:
             _delete(self.spark, self.kept.pop(0))

@@ -102,3 +102,19 @@ def test_bradley_terry_solves_likelihood_equations(games):
         expected = sum(c * p[x] / (p[x] + p[y]) for y, c in n[x].items()) + p[x] / (p[x] + 1)
         assert abs(expected - (score[x] + 0.5)) <= 1e-4 * (score[x] + 1), x
         assert got[x]["score"] == score[x]
+
+
+def test_strengths_settle_in_few_steps(games):
+    df, rows = games
+    got = N.bradley_terry(df, max_cycles=12)  # raises if these don't suffice
+    assert got.count() == len({p for g in rows for p in (g["white"], g["black"]) if p is not None})
+
+
+def test_strengths_of_few_games(spark):
+    # Made-up games: a winner, a player who only met themselves, and a game without a result.
+    games = spark.createDataFrame([("a", "b", "1-0"), ("c", "c", "1-0"), ("c", "a", "*")], "white string, black string, result string")
+    got = {r["player"]: r for r in N.bradley_terry(games).collect()}
+    a = got["a"]["strength"]
+    assert abs(a / (a + 1 / a) + a / (a + 1) - 1.5) < 1e-7 and abs(got["b"]["strength"] * a - 1) < 1e-7
+    assert (got["c"]["games"], got["c"]["score"], got["c"]["strength"], got["c"]["rating"]) == (0, 0.0, 1.0, 1500.0)
+    assert N.bradley_terry(games.limit(0)).count() == 0
