@@ -48,3 +48,11 @@ def test_record_scan_reads_only_needed_columns(spark):
     assert "ReadSchema: struct<record_id:bigint,fetched_at:timestamp,value:string>" in plan, plan
     games = executed(game_reports.openings_top10(spark, os.path.join(data_root(), "sf0.01")))
     assert "ReadSchema: struct<site:string,white_elo:bigint,black_elo:bigint,opening:string>" in games, games
+
+
+def test_comment_reports_sort_only_the_records(spark):
+    folder = os.path.join(data_root(), "sf0.01")
+    for report in (record_reports.centipawn_loss_by_game,):
+        plan = optimized(report(spark, folder))
+        # The one window picks each game's newest record, of rows without their comments.
+        assert plan.count("Window [") == 1 and "annotated" not in plan.split("Window [")[0], plan
