@@ -52,7 +52,8 @@ def test_record_scan_reads_only_needed_columns(spark):
 
 def test_comment_reports_sort_only_the_records(spark):
     folder = os.path.join(data_root(), "sf0.01")
-    for report in (record_reports.centipawn_loss_by_game, record_reports.thinking_time_by_move, record_reports.eval_swings):
+    for report in (record_reports.clock_time_trouble, record_reports.eval_swings,
+                   record_reports.thinking_time_by_move, record_reports.centipawn_loss_by_game):
         plan = optimized(report(spark, folder))
         # The one window picks each game's newest record, of rows without their comments.
         assert plan.count("Window [") == 1 and "annotated" not in plan.split("Window [")[0], plan
