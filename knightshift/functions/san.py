@@ -31,7 +31,10 @@ def moved_piece(token: Column) -> Column:
 
 def destination(token: Column) -> Column:
     """Last two characters after marks, captures and any promotion are removed."""
-    s = strip_marks(token)
+    return _plain_destination(strip_marks(token))
+
+
+def _plain_destination(s: Column) -> Column:
     s = F.when(F.substring(s, 1, 1).isin(*"abcdefgh"), F.substring_index(s, "=", 1)).otherwise(s)
     return F.right(F.translate(s, "x", ""), F.lit(2))
 
@@ -70,7 +73,15 @@ def landings(token: Column, ply: Column) -> Column:
     Castling lands the king and the rook; other moves land one piece; a token
     that names no piece lands nothing.
     """
-    s = strip_marks(token)
+    return plain_landings(strip_marks(token), ply)
+
+
+def plain_landings(s: Column, ply: Column) -> Column:
+    """`landings` of a move without marks, for moves whose marks were stripped before.
+
+    Within a lambda nothing is shared between subexpressions, so stripping
+    them once there saves most of the work.
+    """
     white = ply % 2 == 0
 
     def castle(kind):
@@ -82,12 +93,12 @@ def landings(token: Column, ply: Column) -> Column:
         )
 
     piece = moved_piece(s)
-    one = F.array(F.struct(piece.alias("piece"), destination(token).alias("location")))
+    one = F.array(F.struct(piece.alias("piece"), _plain_destination(s).alias("location")))
     none = F.array().cast("array<struct<piece:string,location:string>>")
     return (
-        F.when(s == "O-O", castle("O-O"))
+        F.when(piece.isNotNull(), one)
+        .when(s == "O-O", castle("O-O"))
         .when(s == "O-O-O", castle("O-O-O"))
-        .when(piece.isNotNull(), one)
         .otherwise(none)
     )
 

@@ -57,3 +57,9 @@ def test_comment_reports_sort_only_the_records(spark):
         plan = optimized(report(spark, folder))
         # The one window picks each game's newest record, of rows without their comments.
         assert plan.count("Window [") == 1 and "annotated" not in plan.split("Window [")[0], plan
+
+
+def test_captures_are_found_within_each_game(spark):
+    plan = optimized(game_reports.captured_pieces(spark, os.path.join(data_root(), "sf0.01")))
+    # The one window keeps one row per site; none follows single moves.
+    assert plan.count("Window [") == 1, plan
