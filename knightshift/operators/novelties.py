@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from knightshift import storage
 from knightshift.functions import clock, pgn
+from knightshift.operators.games import one_row_per
 from knightshift.operators.similarity import settled
 
 
@@ -24,8 +25,7 @@ def latest_before(lines: DataFrame) -> DataFrame:
     placed = lines.withColumn("followed", F.lag("site").over(ordered))
     hours = lines.where(F.col("hour").isNotNull()).groupBy("line", "hour").agg(F.max(F.struct("start", "site")).alias("last"))
     hours = hours.select("line", "hour", F.lag("last.site").over(Window.partitionBy("line").orderBy("hour")).alias("last"))
-    firsts = placed.where(F.col("followed").isNull() & F.col("hour").isNotNull()).drop("followed").join(hours, ["line", "hour"])
-    found = placed.select("site", "plies", "followed").unionByName(firsts.select("site", "plies", F.col("last").alias("followed")))
+    found = placed.join(hours, ["line", "hour"], "left").select("site", "plies", F.coalesce("followed", "last").alias("followed"))
     return found.where(F.col("followed").isNotNull())
 
 
@@ -38,14 +38,16 @@ def novelties(games: DataFrame, ahead: int = 6, furthest: int = 64, crowded: int
     Games are ordered by start, then site; those without a readable start come
     first. There is no limit on depth: the first round looks at `ahead` moves,
     later ones at twice as many as before, up to `furthest`. Lines of more than
-    `crowded` games are ordered hour by hour.
+    `crowded` games are ordered hour by hour. Rows that share a site count once.
     """
     spark = games.sparkSession
     rounds, out = storage.Rounds(spark, "novelties", keep=2), storage.run_dir(spark, "followed_games")
     played = games.where(F.size("notations") > 0).select(
         "site", clock.start_time(F.col("utc_date"), F.col("utc_time")).alias("start"),
-        F.transform("notations", pgn.strip_marks).alias("moves"))
-    left = rounds.save(played.withColumns({"line": F.lit(""), "full": F.lit(True)}))
+        F.array_join(F.transform("notations", pgn.strip_marks), "\n").alias("text"))
+    # Moves are written and shuffled as one text, which is far smaller than an array.
+    played = storage.materialize(one_row_per(played, "site"), "novelties_games")
+    left = played.select("site", "start", F.split("text", "\n").alias("moves"), F.lit("").alias("line"), F.lit(True).alias("full"))
     hour = F.when(F.col("full"), F.coalesce(F.floor(F.unix_seconds("start") / 3600), F.lit(-(1 << 40))))
     depth, paths = 0, []
     while not left.isEmpty():
@@ -58,12 +60,14 @@ def novelties(games: DataFrame, ahead: int = 6, furthest: int = 64, crowded: int
         depth += ahead
         ends = lines.where(F.col("plies") == depth).select("site", "line")
         shared = ends.groupBy("line").count().where(F.col("count") > 1).select("line", (F.col("count") > crowded).alias("full"))
+        rest = F.array_join(F.slice("moves", ahead + 1, F.size("moves")), "\n")
         left = rounds.save(
-            left.where(F.size("moves") > ahead).select("site", "start", F.slice("moves", ahead + 1, F.size("moves")).alias("moves"))
-            .join(ends.join(shared, "line"), "site"))
+            left.where(F.size("moves") > ahead).select("site", "start", rest.alias("text"))
+            .join(ends.join(shared, "line"), "site")
+            .select("site", "start", F.split("text", "\n").alias("moves"), "line", "full"))
         ahead = min(2 * ahead, furthest)
     found = spark.read.parquet(*paths) if paths else spark.createDataFrame([], "site string, plies int, followed string")
     deepest = found.groupBy("site").agg(F.max(F.struct("plies", "followed")).alias("known"))
     known = F.coalesce("known.plies", F.lit(0))
-    return games.where(F.size("notations") > 0).join(deepest, "site", "left").select(
-        "site", known.alias("known_plies"), pgn.strip_marks(F.get("notations", known)).alias("novelty"), "known.followed")
+    return played.join(deepest, "site", "left").select(
+        "site", known.alias("known_plies"), F.get(F.split("text", "\n"), known).alias("novelty"), "known.followed")

@@ -323,4 +323,4 @@ def tournament_standings(spark: SparkSession, folder: str) -> DataFrame:
 
 def game_novelties(spark: SparkSession, folder: str) -> DataFrame:
     """The move with which each game left everything played before, and the game it followed until then."""
-    return L.novelties(games_of(spark, folder))
+    return L.novelties(read_table(spark, folder, "games"))

@@ -63,3 +63,9 @@ def test_captures_are_found_within_each_game(spark):
     plan = optimized(game_reports.captured_pieces(spark, os.path.join(data_root(), "sf0.01")))
     # The one window keeps one row per site; none follows single moves.
     assert plan.count("Window [") == 1, plan
+
+
+def test_novelties_read_the_games_once(spark):
+    plan = optimized(game_reports.game_novelties(spark, os.path.join(data_root(), "sf0.001")))
+    # Repeated rows are dropped once, before the search; the result reads what that wrote.
+    assert "Window [" not in plan and "notations" not in plan, plan
