@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from knightshift import storage
-from knightshift.llm import language, mixing, near_duplicates, packing, quality, queries
+from knightshift.llm import language, mixing, near_duplicates, packing, quality, queries, subsets
 
 
 #: A text whose words are less familiar than this is in no language that the labels know.
@@ -36,7 +36,10 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def no_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id."""
-    return docs.join(near_duplicates.groups(docs).where("kept").select("doc_id"), "doc_id", "semi")
+    found = storage.materialize(near_duplicates.groups(docs).select("doc_id", "kept"), "near_duplicates")
+    # Few documents go, so only those that may be among them are looked up.
+    sure, others = subsets.split(docs, found.where("not kept"))
+    return sure.where(F.col("doc_id").isNotNull()).unionByName(others.join(found.where("kept"), "doc_id", "semi"))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from knightshift import storage
+from knightshift.llm import subsets
 from knightshift.llm.text import per_row, shingles
 from knightshift.operators.graph import connected_components
 
@@ -228,9 +229,8 @@ def groups(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
     outlines = storage.materialize(
         signed.select("doc_id", "n_shingles", "sketch").join(members.select("doc_id").distinct(), "doc_id", "semi"), "near_duplicates")
     hub_outlines = outlines.toDF("hub", "hub_n", "hub_sketch")
-    texts = storage.materialize(
-        docs.select(F.col("doc_id").cast("long"), "text").join(members.select("doc_id").distinct(), "doc_id", "semi"),
-        "near_duplicates")
+    _, candidates = subsets.split(docs.select(F.col("doc_id").cast("long"), "text"), outlines)
+    texts = storage.materialize(candidates.join(outlines, "doc_id", "semi"), "near_duplicates")
 
     def joined(pairs: DataFrame, labels: DataFrame | None) -> DataFrame | None:
         """The labels after the links among `pairs`."""
