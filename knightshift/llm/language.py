@@ -10,7 +10,6 @@ from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -130,11 +129,15 @@ def detector(spark: SparkSession, model: Model) -> Callable[[str], Column]:
     """A function of a text column: the struct (lang_pred, score, known) of each text; `known` is the share of familiar words."""
     shared = spark.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang_pred string, score double, known double")
-    def detect(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("lang_pred string, score double, known double")
+    def detect(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scorer = Scorer(shared.value)
         for batch in texts:
-            yield pd.DataFrame(map(scorer.predict, batch), columns=["lang_pred", "score", "known"])
+            # One text at a time becomes a Python string; a batch of them takes several times its size.
+            columns = zip(*(scorer.predict(text.as_py()) for text in batch), strict=True) if len(batch) else ([], [], [])
+            yield pa.StructArray.from_arrays(
+                [pa.array(c, type=t) for c, t in zip(columns, (pa.string(), pa.float64(), pa.float64()), strict=True)],
+                names=["lang_pred", "score", "known"])
 
     return detect
 

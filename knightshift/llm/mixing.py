@@ -8,12 +8,15 @@ little of the corpus: then fitting goes on with all probabilities held at 1 or
 less, so that other combinations make up for the scarce ones.
 """
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from knightshift import storage
 
 DIMENSIONS = ("source", "lang", "topic")
+#: Sweeps that run as one job. Each has three sorts, and a task sets aside memory for all its sorts at once, however few the rows.
+JOB_SWEEPS = 2
 
 
 def tokens() -> Column:
@@ -39,7 +42,9 @@ def keyed(docs: DataFrame) -> DataFrame:
 def shares(cells: DataFrame, dim: str, power: float, given: dict[str, float]) -> DataFrame:
     """Per value of a dimension, its target share of all tokens: the `given` one, or its part of the rest by the power rule."""
     spark = cells.sparkSession
-    stated = spark.createDataFrame(list(given.items()), f"{dim} string, stated double")
+    # From an Arrow table, since rows from a list would start Python processes on the executors.
+    stated = spark.createDataFrame(pa.table(
+        {dim: pa.array(given, type=pa.string()), "stated": pa.array(given.values(), type=pa.float64())}))
     present = cells.groupBy(dim).agg(F.sum("tokens").alias("present")).join(stated, dim, "left")
     unknown = stated.join(present, dim, "left_anti").where("stated > 0").count()
     rest = 1 - sum(given.values())
@@ -61,13 +66,14 @@ def fitted(cells: DataFrame, amount: float, bounded: bool, tolerance: float, swe
     rounds = storage.Rounds(cells.sparkSession, "mixing")
     before = None
     for _ in range(max_turns):
-        # The combinations are few, and in one partition no sweep has to move them.
-        cells = cells.repartition(1)
-        for dim in DIMENSIONS * sweeps:
-            present = F.sum("weight").over(Window.partitionBy(dim))
-            weight = F.col("weight") * F.col(f"{dim}_share") * amount / F.greatest(present, F.lit(1e-300))
-            cells = cells.withColumn("weight", F.least(weight, F.col("tokens")) if bounded else weight)
-        cells = rounds.save(cells)
+        for done in range(0, sweeps, JOB_SWEEPS):
+            # The combinations are few, and in one partition no sweep has to move them.
+            cells = cells.repartition(1)
+            for dim in DIMENSIONS * min(JOB_SWEEPS, sweeps - done):
+                present = F.sum("weight").over(Window.partitionBy(dim))
+                weight = F.col("weight") * F.col(f"{dim}_share") * amount / F.greatest(present, F.lit(1e-300))
+                cells = cells.withColumn("weight", F.least(weight, F.col("tokens")) if bounded else weight)
+            cells = rounds.save(cells)
         # The last dimension fits exactly, so the first one shows what is left.
         off = reached(cells, amount).agg(F.max(F.abs(F.col("share") - F.col("target")))).first()[0] or 0.0
         if off <= tolerance or (before is not None and before - off < tolerance):

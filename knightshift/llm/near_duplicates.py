@@ -41,6 +41,8 @@ DETOURS = np.random.default_rng(5).integers(0, BINS, (BINS, 64 * BINS), dtype=np
 
 #: Counters for how common shingles are; those that share one count together, which only makes the order less sharp.
 COUNTERS = 2**22
+#: Counters that a task hands on at once.
+COUNTER_ROWS = 2**16
 
 
 def slots(hashes: np.ndarray) -> np.ndarray:
@@ -133,14 +135,18 @@ def confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
 def commonness(texts: DataFrame, size: int) -> np.ndarray:
     """Per counter, how often its shingles occur in `texts`."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = np.zeros(COUNTERS, dtype=np.int64)
+        found = np.zeros(COUNTERS, dtype=np.uint32)
         for batch in batches:
             for text in batch.column("text"):
                 np.add.at(found, counter(shingles(text.as_py(), size)), 1)
-        at = np.flatnonzero(found)
-        yield pa.record_batch({"at": at, "n": found[at]})
-
-    table = texts.select("text").mapInArrow(run, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
+        for start in range(0, COUNTERS, COUNTER_ROWS):
+            part = found[start:start + COUNTER_ROWS]
+            at = np.flatnonzero(part)
+            yield pa.record_batch({"at": at + start, "n": part[at].astype(np.int64)})
+
+    # A task has each counter once, so there is nothing to add up before the counters are dealt out.
+    counted = texts.select("text").mapInArrow(run, "at long, n long").repartition("at")
+    table = counted.groupBy("at").agg(F.sum("n").alias("n")).toArrow()
     total = np.zeros(COUNTERS, dtype=np.uint32)
     total[table["at"].to_numpy()] = table["n"].to_numpy()
     return total

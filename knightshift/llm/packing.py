@@ -35,7 +35,7 @@ ID_BYTES = 4
 class TokenBytes(dict):
     """Little-endian 32-bit token ids of a word with its leading space; words seen before are looked up."""
 
-    limit = 400_000
+    limit = 200_000
 
     def __init__(self, ranks_path: str):
         super().__init__()

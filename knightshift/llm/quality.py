@@ -12,6 +12,7 @@ from operator import eq
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,9 +50,10 @@ def statistics(text: str | None) -> list[float]:
     ]
 
 
-@F.pandas_udf(ArrayType(DoubleType()))
-def text_statistics(texts: pd.Series) -> pd.Series:
-    return texts.map(statistics)
+@F.arrow_udf(ArrayType(DoubleType()))
+def text_statistics(texts: pa.Array) -> pa.Array:
+    # One text at a time becomes a Python string; a batch of them takes several times its size.
+    return pa.array((statistics(text.as_py()) for text in texts), type=pa.list_(pa.float64()))
 
 
 def measured(docs: DataFrame) -> DataFrame:
@@ -141,8 +143,9 @@ def score(model: Model | None, stats: Column) -> Column:
     if model is None:
         return F.lit(0.5)
 
-    @F.pandas_udf("double")
-    def probability(stats: pd.Series) -> pd.Series:
-        return pd.Series(model.score(stats))
+    # Of the same kind as `text_statistics`, so that one Python process runs both.
+    @F.arrow_udf("double")
+    def probability(stats: pa.Array) -> pa.Array:
+        return pa.array(model.score(stats.to_pandas()), type=pa.float64())
 
     return probability(stats)

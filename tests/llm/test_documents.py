@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from knightshift import storage
 from knightshift.llm import language, licenses, mixing, near_duplicates, packing, quality, sharding
 from tests.llm.conftest import SCHEMA, prose
 
@@ -140,6 +141,20 @@ def test_mixing_to_stated_shares(spark):
             mixing.mix(docs, targets={"source": bad})
 
 
+def test_no_job_of_the_fitting_holds_many_sorts(clashing, monkeypatch, capsys):
+    sorts, save = [], storage.Rounds.save
+
+    def counted(self, df):
+        capsys.readouterr()
+        df.explain()
+        sorts.append(capsys.readouterr().out.count("Sort ["))
+        return save(self, df)
+
+    monkeypatch.setattr(storage.Rounds, "save", counted)
+    mixing.mix(clashing)
+    assert sorts and 0 < max(sorts) <= 6
+
+
 def test_mixing_takes_odd_rows(clashing):
     assert mixing.weighted(clashing).count() == 66
     assert mixing.weighted(clashing.where("false")).count() == 0
