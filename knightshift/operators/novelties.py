game_novelties: each round reads the games' lines less often

Symptom: Every round wrote all lines of moves and then read them four times, and the result was joined to all games again at the end.
Evidence: Over 298,483 games the query read 17,905,114 rows and wrote 647 MB of shuffle data.
Fix: One pass finds the game followed and whether a line goes on. Only the first and last games of an hour are ordered again, and each round completes the games that end in it.
Effect: at 1 GB of input CPU 988 -> 857 s, shuffle 6.57 -> 4.49 GB, spill 0.00 -> 0.00 GB, read 7.42 -> 3.75 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 218 -> 268 MB; at 6 GB of input CPU 4585 -> 3544 s, shuffle 37.43 -> 25.79 GB, spill 0.00 -> 0.00 GB, read 43.61 -> 22.65 GB, longest task 34 -> 22 s, peak JVM execution memory of a task 503 -> 470 MB; with hot keys, at 1 GB of input CPU 945 -> 874 s, shuffle 6.57 -> 4.49 GB, spill 0.00 -> 0.00 GB, read 7.42 -> 3.75 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 218 -> 268 MB.

@@ -14,19 +14,27 @@ from knightshift.operators.games import one_row_per
 from knightshift.operators.similarity import settled
 
 
-def latest_before(lines: DataFrame) -> DataFrame:
-    """Rows (site, start, line, plies, hour) that have an earlier game in their line: site, plies, followed (the latest such game).
+def latest_before(lines: DataFrame, rounds: storage.Rounds) -> DataFrame:
+    """Of the rows (site, start, line, plies, hour), those that share their line: site, plies, line, followed and leads.
 
-    Rows of crowded lines name their hour and are ordered within it; the last
-    game of each hour then serves the first one of the next. So no task sorts
-    all games that begin with a common move. Other lines have a NULL hour.
+    `followed` is the latest earlier game in the line, NULL for its first game;
+    `leads` says whether a later game is in it. Rows of crowded lines name their
+    hour and are ordered within it; the first and last games of the hours are
+    then ordered among themselves. So no task sorts all games that begin with a
+    common move. Other lines have a NULL hour.
     """
-    ordered = Window.partitionBy("line", "hour").orderBy("start", "site")
-    placed = lines.withColumn("followed", F.lag("site").over(ordered))
-    hours = lines.where(F.col("hour").isNotNull()).groupBy("line", "hour").agg(F.max(F.struct("start", "site")).alias("last"))
-    hours = hours.select("line", "hour", F.lag("last.site").over(Window.partitionBy("line").orderBy("hour")).alias("last"))
-    found = placed.join(hours, ["line", "hour"], "left").select("site", "plies", F.coalesce("followed", "last").alias("followed"))
-    return found.where(F.col("followed").isNotNull())
+    def neighbours(*keys):
+        ordered = Window.partitionBy(*keys).orderBy("start", "site")
+        return F.lag("site").over(ordered), F.lead("plies").over(ordered).isNotNull()
+
+    followed, leads = neighbours("line", "hour")
+    placed = lines.withColumns({"followed": followed, "leads": leads})
+    shared = F.col("followed").isNotNull() | F.col("leads")
+    placed = rounds.save(placed.where(F.col("hour").isNotNull() | shared))
+    edge = F.col("hour").isNotNull() & (F.col("followed").isNull() | ~F.col("leads"))
+    followed, leads = neighbours("line")
+    edges = placed.where(edge).withColumns({"followed": F.coalesce("followed", followed), "leads": F.col("leads") | leads})
+    return placed.where(~edge).unionByName(edges).where(shared).drop("start", "hour")
 
 
 def novelties(games: DataFrame, ahead: int = 6, furthest: int = 64, crowded: int = 1_000_000) -> DataFrame:
@@ -41,33 +49,46 @@ def novelties(games: DataFrame, ahead: int = 6, furthest: int = 64, crowded: int
     `crowded` games are ordered hour by hour. Rows that share a site count once.
     """
     spark = games.sparkSession
-    rounds, out = storage.Rounds(spark, "novelties", keep=2), storage.run_dir(spark, "followed_games")
+    rounds, out = storage.Rounds(spark, "novelties"), storage.run_dir(spark, "followed_games")
     played = games.where(F.size("notations") > 0).select(
         "site", clock.start_time(F.col("utc_date"), F.col("utc_time")).alias("start"),
         F.array_join(F.transform("notations", pgn.strip_marks), "\n").alias("text"))
     # Moves are written and shuffled as one text, which is far smaller than an array.
     played = storage.materialize(one_row_per(played, "site"), "novelties_games")
-    left = played.select("site", "start", F.split("text", "\n").alias("moves"), F.lit("").alias("line"), F.lit(True).alias("full"))
-    hour = F.when(F.col("full"), F.coalesce(F.floor(F.unix_seconds("start") / 3600), F.lit(-(1 << 40))))
+    moves = F.split("text", "\n")
+    # `text` has the moves from `depth` on, `line` stands for those before. A game without a line is done.
+    left = played.select("*", F.lit("").cast("binary").alias("line"), F.lit(0).alias("known_plies"),
+                         F.get(moves, F.lit(0)).alias("novelty"), F.lit(None).cast("string").alias("followed"))
     depth, paths = 0, []
-    while not left.isEmpty():
+    while count := left.count():
+        full = F.lit(depth == 0)
+        if depth and count > crowded:
+            # Few rows: each stands for more than `crowded` games.
+            crowds = left.groupBy("line").count().where(F.col("count") > crowded).select("line", F.lit(True).alias("full"))
+            left, full = left.join(F.broadcast(crowds), "line", "left"), F.col("full")
+        hour = F.when(full, F.coalesce(F.floor(F.unix_seconds("start") / 3600), F.lit(-(1 << 40))))
         starts = F.transform(F.sequence(F.lit(1), F.size("next")), lambda k: F.struct(
-            (k + depth).alias("plies"), F.md5(F.concat_ws(" ", "line", F.array_join(F.slice("next", 1, k), " ")).cast("binary")).alias("line")))
-        lines = settled(left, ["site", "start", "line", hour.alias("hour")], next=F.slice("moves", 1, ahead))
-        lines = rounds.save(lines.select("site", "start", "hour", F.inline(starts)))
+            (k + depth).alias("plies"), F.unhex(F.md5(F.concat_ws(" ", "line", F.array_join(F.slice("next", 1, k), " ")))).alias("line")))
+        lines = settled(left, ["site", "start", "line", hour.alias("hour")], next=F.slice(moves, 1, ahead))
+        shared = latest_before(lines.select("site", "start", "hour", F.inline(starts)), rounds)
+        at_end = F.col("plies") == depth + ahead
+        found = shared.where(F.col("followed").isNotNull() | at_end).groupBy("site").agg(
+            F.max(F.when(F.col("followed").isNotNull(), F.struct("plies", "followed"))).alias("known"),
+            F.max(F.when(at_end, F.col("line"))).alias("onward"))
+        rest = F.array_join(F.slice(moves, ahead + 1, F.size(moves)), "\n")
+        goes_on = F.col("onward").isNotNull() & (F.size(moves) > ahead)
+        new = F.col("known").isNotNull()
+        looked = left.join(found, "site", "left").select(
+            "site", "start", F.when(goes_on, rest).alias("text"), F.when(goes_on, F.col("onward")).alias("line"),
+            F.coalesce("known.plies", "known_plies").alias("known_plies"),
+            F.when(new, F.get(moves, F.col("known.plies") - depth)).otherwise(F.col("novelty")).alias("novelty"),
+            F.coalesce("known.followed", left["followed"]).alias("followed"))
         paths.append(f"{out}/from-{depth}")
-        latest_before(lines).write.parquet(paths[-1])
+        looked.write.parquet(paths[-1])
+        left = spark.read.schema(looked.schema).parquet(paths[-1]).where(F.col("line").isNotNull())
         depth += ahead
-        ends = lines.where(F.col("plies") == depth).select("site", "line")
-        shared = ends.groupBy("line").count().where(F.col("count") > 1).select("line", (F.col("count") > crowded).alias("full"))
-        rest = F.array_join(F.slice("moves", ahead + 1, F.size("moves")), "\n")
-        left = rounds.save(
-            left.where(F.size("moves") > ahead).select("site", "start", rest.alias("text"))
-            .join(ends.join(shared, "line"), "site")
-            .select("site", "start", F.split("text", "\n").alias("moves"), "line", "full"))
         ahead = min(2 * ahead, furthest)
-    found = spark.read.parquet(*paths) if paths else spark.createDataFrame([], "site string, plies int, followed string")
-    deepest = found.groupBy("site").agg(F.max(F.struct("plies", "followed")).alias("known"))
-    known = F.coalesce("known.plies", F.lit(0))
-    return played.join(deepest, "site", "left").select(
-        "site", known.alias("known_plies"), F.get(F.split("text", "\n"), known).alias("novelty"), "known.followed")
+    if not paths:
+        return left.select("site", "known_plies", "novelty", "followed")
+    done = spark.read.schema(left.schema).parquet(*paths).where(F.col("line").isNull())
+    return done.select("site", "known_plies", "novelty", "followed")

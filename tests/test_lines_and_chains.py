@@ -1,6 +1,7 @@
 """Opening lines, winning streaks, win chains and exported PGN on made-up games."""
 
 import datetime
+import random
 from collections import Counter
 
 from knightshift import schemas
@@ -45,6 +46,28 @@ def test_novelties_follow_the_latest_earlier_game(spark):
     assert novelties.novelties(games_of(spark, {"notations": []})).count() == 0
 
 
+def test_novelties_across_hours_and_odd_rows(spark):
+    """Made-up games over few hours with few moves, some without a readable start, some of them twice."""
+    draw = random.Random(5)
+    played = [{"site": f"s{i:03d}", "notations": [draw.choice(["a4", "b4+", "b4"]) for _ in range(draw.randrange(9))],
+               "utc_date": "2024.01.01", "utc_time": draw.choice([None, "??:??:??", *(f"{h:02d}:{m}:00" for h in range(5) for m in (10, 20))])}
+              for i in range(120)]
+    moves = {g["site"]: [m.strip("+") for m in g["notations"]] for g in played if g["notations"]}
+    start = {g["site"]: "" if g["utc_time"] in (None, "??:??:??") else g["utc_time"] for g in played}
+    order, expected = sorted(moves, key=lambda site: (start[site], site)), set()
+    for i, site in enumerate(order):
+        known, followed = 0, None
+        for earlier in order[:i]:
+            k = next((k for k, (a, b) in enumerate(zip(moves[site], moves[earlier])) if a != b), min(len(moves[site]), len(moves[earlier])))
+            if k and k >= known:
+                known, followed = k, earlier
+        expected.add((site, known, (moves[site] + [None])[known], followed))
+    games = games_of(spark, *played, *played[:20])
+    for ahead, crowded in ((1, 3), (3, 1_000_000)):
+        found = [tuple(r) for r in novelties.novelties(games, ahead=ahead, crowded=crowded).collect()]
+        assert len(found) == len(expected) and set(found) == expected
+
+
 def test_streaks_run_over_midnight(spark):
     def game(day, hour, result, white="ann", black="bob", **more):
         return {"utc_date": f"2024.01.{day:02d}", "utc_time": f"{hour:02d}:00:00", "result": result, "white": white, "black": black, **more}

@@ -69,3 +69,5 @@ def test_novelties_read_the_games_once(spark):
     plan = optimized(game_reports.game_novelties(spark, os.path.join(data_root(), "sf0.001")))
     # Repeated rows are dropped once, before the search; the result reads what that wrote.
     assert "Window [" not in plan and "notations" not in plan, plan
+    # Each round completes the games that end in it, so what they followed is not joined to all games afterwards.
+    assert "Join" not in plan and "Aggregate" not in plan, plan
