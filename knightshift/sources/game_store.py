monthly_refresh_job: a month is compared with earlier games once

Symptom: Each month's games were matched with the earlier ones twice, once for the games added and once for those they replace. The saved square counts were opened anew for each of the six piece reports.
Evidence: Over 9,091 records of twelve months the job read 309,719 rows in 1,100 stages and took 76.7 s of CPU.
Fix: One join gives each new game beside the game it replaces, with only the columns of the games table. Square counts are opened once a month.
Effect: at 1 GB of input CPU 1716 -> 1439 s, shuffle 0.89 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 5.65 -> 6.66 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 4976 -> 3400 s, shuffle 29.91 -> 4.45 GB, spill 0.00 -> 0.00 GB, read 33.34 -> 39.99 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 136 -> 136 MB; with hot keys, at 1 GB of input CPU 1579 -> 1350 s, shuffle 0.89 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 5.65 -> 6.66 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -162,16 +162,20 @@ class GameStore:
         # A snapshot has one row per site already.
         return rows if snapshot is not None and folded == set(ids) else G.latest_per_site(rows)
 
-    def changes(self, batch_id: str, earlier: list) -> tuple:
-        """The games that a batch puts into the table of the `earlier` batches, and those that they replace there."""
-        batch = G.latest_per_site(self.parts([batch_id]))
-        if not earlier:
-            return batch, batch.limit(0)
-        old = self.newest(earlier, only=batch)
-        held = old.select("site", F.struct("fetched_at", "record_id").alias("_held"))
-        later = F.col("_held").isNull() | (F.struct("fetched_at", "record_id") > F.col("_held"))
-        added = batch.join(held, "site", "left").where(later).drop("_held")
-        return added, old.join(added.select("site"), "site", "left_semi")
+    def changes(self, batch_id: str, earlier: list) -> DataFrame:
+        """The games that a batch puts into the table of the `earlier` batches, each beside the game that it replaces.
+
+        Columns are those of the games table, and once more with `old_` before
+        their names for the replaced game, NULL if there is none.
+        """
+        rows = self.parts([batch_id])
+        batch = G.latest_per_site(rows)
+        old = self.newest(earlier, only=rows.where("valid")) if earlier else batch.limit(0)
+        order = ["fetched_at", "record_id"]
+        old = old.select(*[F.col(c).alias(f"old_{c}") for c in [*schemas.GAME_COLUMNS, *order]])
+        later = F.col("old_site").isNull() | (F.struct(*order) > F.struct(*[F.col(f"old_{c}").alias(c) for c in order]))
+        paired = batch.join(old, F.col("site") == F.col("old_site"), "left").where(later)
+        return paired.select(*schemas.GAME_COLUMNS, *[f"old_{c}" for c in schemas.GAME_COLUMNS])
 
     def games(self) -> DataFrame:
         """The games table (snake_case columns), one row per site."""

@@ -19,6 +19,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from knightshift import schemas
 from knightshift.operators import activity, reports, stats
 from knightshift.sources.game_store import GameStore, committed_folders
 
@@ -67,7 +68,9 @@ class IncrementalReports:
         if not due:
             return
         earlier = [b for b in self.store.batch_ids() if b < batch_id]
-        added, removed = (df.persist(StorageLevel.MEMORY_AND_DISK) for df in self.store.changes(batch_id, earlier))
+        changed = self.store.changes(batch_id, earlier).persist(StorageLevel.MEMORY_AND_DISK)
+        added = changed.select(*schemas.GAME_COLUMNS)
+        removed = changed.where(F.col("old_site").isNotNull()).select(*[F.col(f"old_{c}").alias(c) for c in schemas.GAME_COLUMNS])
         try:
             for report in due:
                 if earlier and earlier[-1] not in done[report]:
@@ -81,8 +84,7 @@ class IncrementalReports:
                 played = sum((F.col(c) for c in report.counts), F.lit(0)) > 0
                 total.where(played).write.mode("overwrite").parquet(f"{self.folder(report)}/batch={batch_id}")
         finally:
-            added.unpersist()
-            removed.unpersist()
+            changed.unpersist()
 
     def counts(self, report: Additive, batch_id: str) -> DataFrame:
         return self.store.spark.read.parquet(f"{self.folder(report)}/batch={batch_id}")

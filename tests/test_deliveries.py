@@ -106,3 +106,20 @@ def test_kept_reports_follow_replaced_games(spark, deliveries_folder, tmp_path):
         for report in every:
             assert rows(kept.latest(report)) == rows(report.finish(report.count(store.games()))), report.name
     assert rows(kept.latest(aggregates.OPENING_TREND)) == rows(stats.opening_trend_by_month(store.games()))
+
+
+def test_a_batch_is_compared_with_earlier_games_once(spark, deliveries_folder, tmp_path):
+    _, records = deliveries_folder
+    store = GameStore(spark, str(tmp_path / "store"))
+    for month in (1, 2, 3):
+        store.commit(str(month), spark.createDataFrame([r for r in records if r[3].month == month + 1] * 2, schemas.RECORDS))
+    # A late copy of the first month's game changes nothing.
+    store.commit("4", spark.createDataFrame([record(0, 1, game("g", "Too old")), record(9, 4, game("k"))], schemas.RECORDS))
+    changed = [store.changes(str(month), [str(m) for m in range(1, month)]) for month in (1, 2, 3, 4)]
+    assert [{(r["site"], r["opening"], r["old_site"], r["old_opening"]) for r in c.collect()} for c in changed] == [
+        {("g", "Made-up Opening", None, None), ("h", "Other", None, None)},
+        {("g", "Changed", "g", "Made-up Opening"), ("i", "Made-up Opening", None, None)},
+        {("h", "Other", "h", "Other"), ("j", "Made-up Opening", None, None)}, {("k", "Made-up Opening", None, None)}]
+    plan = changed[2]._jdf.queryExecution().optimizedPlan().toString()
+    # One window over the batch and one over the earlier games.
+    assert plan.count("Window [") == 2, plan
